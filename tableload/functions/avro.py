@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tableload.workspace import spread
+
 PRIMITIVES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType()}
 ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
 
@@ -231,7 +233,7 @@ def encode_column(
     if len(columns) != len(record.fields):
         raise ValueError("one column per record field is needed")
     keep = list(df.columns) if keep is None else list(keep)
-    source = df.select(*[f"`{c}`" for c in dict.fromkeys(keep + columns)])
+    source = spread(df.select(*[f"`{c}`" for c in dict.fromkeys(keep + columns)]))
     positions = [source.columns.index(c) for c in columns]
     keep_positions = [source.columns.index(c) for c in keep]
     out_schema = T.StructType([source.schema[c] for c in keep] + [T.StructField(payload, T.BinaryType(), True)])
@@ -260,7 +262,7 @@ def decode_column(
     ``trailing_bytes`` is true when bytes follow a complete record.
     """
     keep = [c for c in (df.columns if keep is None else keep) if c != payload]
-    source = df.select(*[f"`{c}`" for c in keep], f"`{payload}`")
+    source = spread(df.select(*[f"`{c}`" for c in keep], f"`{payload}`"))
     fields = record.spark_schema(renames)
     out_schema = T.StructType(
         [source.schema[c] for c in keep]

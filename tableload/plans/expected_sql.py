@@ -81,6 +81,14 @@ NON_OBJECT_LINES_SQL = f"WITH {TYPED_FEED_CTE} SELECT file_name, line_no, line F
 # Invalid feed lines with their first failing field.
 INVALID_LINES_SQL = f"WITH {TYPED_FEED_CTE} SELECT file_name, line_no, field FROM validated WHERE field IS NOT NULL"
 
+# Per feed file: lines, invalid lines, the ingest decision and the sorted failing fields.
+FEED_FILE_STATUS_SQL = f"""
+WITH {TYPED_FEED_CTE}
+SELECT file_name, count(*) AS lines, count(field) AS invalid_lines,
+       CASE WHEN count(field) = 0 THEN 'loaded' ELSE 'rejected' END AS status,
+       CASE WHEN count(field) > 0 THEN array_to_string(list_sort(list_distinct(list(field))), ',') END AS failed_fields
+FROM validated GROUP BY file_name"""
+
 ALL_FLIGHTS_SQL = "SELECT * FROM flight_data"
 
 DL_FLIGHTS_SQL = "SELECT * FROM flight_data WHERE carrier = 'DL'"

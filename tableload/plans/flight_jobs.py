@@ -22,7 +22,7 @@ from tableload.operators.selection import filter_above, filter_equals, select_co
 from tableload.plans import catalog
 from tableload.plans.loads import LoadTable, define_table, load_feed_rows, load_rows, split_complete
 from tableload.schemas import FLIGHT, FLIGHT_FEED_SCHEMA
-from tableload.sources.feed import corrupt_lines, scan_lines, validation_report
+from tableload.sources.feed import FAILED_FIELD, corrupt_lines, parse_feed, scan_lines, validation_report
 from tableload.sources.parquet_tables import (
     file_layout,
     read_partitioned,
@@ -79,6 +79,23 @@ def flight_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation_report(feed_lines(spark, tables_dir), FLIGHT).select("file_name", "line_no", "field")
 
 
+def feed_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: its lines, invalid lines, whether an ingest loads or rejects it, and the failing fields."""
+    parsed = parse_feed(feed_lines(spark, tables_dir), FLIGHT)
+    per_file = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.col(FAILED_FIELD)).alias("invalid_lines"),
+        F.array_join(F.array_sort(F.collect_set(F.col(FAILED_FIELD))), ",").alias("failed_fields"),
+    )
+    return per_file.select(
+        "file_name",
+        "lines",
+        "invalid_lines",
+        F.when(F.col("invalid_lines") == 0, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("invalid_lines") > 0, F.col("failed_fields")).alias("failed_fields"),
+    )
+
+
 def typed_bind_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """flight_data bound by name to the flight record type."""
     return typed_bind(flights(spark, tables_dir), FLIGHT_FEED_SCHEMA)

@@ -13,8 +13,11 @@ unfinished batch with exactly the same files.  Each micro-batch is handled in
 3. each staged file is renamed into its ``<partition>=<value>`` folder under a
    name derived from the batch id and task number, replacing any copy a
    previous attempt left, so a replayed batch neither loses nor doubles rows;
-4. new partitions are registered (idempotently) and analysed; rejected files
-   are recorded under the batch id, replacing an earlier attempt's record.
+4. new partitions are registered (idempotently), and analysed when asked
+   (statistics after every micro-batch cost one job per touched partition;
+   :func:`tableload.plans.catalog.analyze_partitions` can run them on a
+   schedule instead); rejected files are recorded under the batch id,
+   replacing an earlier attempt's record.
 """
 
 from __future__ import annotations
@@ -51,8 +54,11 @@ def feed_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 class FeedBatchWriter:
     """The ``foreachBatch`` function of the feed stream (see the module notes)."""
 
-    def __init__(self, table: LoadTable, staging_dir: str, rejected_dir: str, write_tasks: int = 8):
+    def __init__(
+        self, table: LoadTable, staging_dir: str, rejected_dir: str, write_tasks: int = 8, analyze: bool = False
+    ):
         self.table = table
+        self.analyze = analyze
         self.staging_dir = staging_dir.rstrip("/")
         self.rejected_dir = rejected_dir.rstrip("/")
         self.write_tasks = write_tasks
@@ -89,7 +95,7 @@ class FeedBatchWriter:
             parsed.unpersist()
         keys = self._publish_files(staged, batch_id)
         if keys:
-            publish_partitions(spark, self.table, keys)
+            publish_partitions(spark, self.table, keys, analyze=self.analyze)
         fs, root = _filesystem(staged)
         fs.delete_dir(root)
 
@@ -127,6 +133,7 @@ def start_feed_stream(
     max_files_per_trigger: int = 64,
     available_now: bool = True,
     processing_time: str | None = None,
+    analyze: bool = False,
 ) -> StreamingQuery:
     """Start appending files arriving under ``source_dir`` to ``table``.
 
@@ -135,7 +142,7 @@ def start_feed_stream(
     and stops; otherwise the query runs until stopped, polling every
     ``processing_time``.
     """
-    writer = FeedBatchWriter(table, f"{checkpoint_dir.rstrip('/')}/staging", rejected_dir)
+    writer = FeedBatchWriter(table, f"{checkpoint_dir.rstrip('/')}/staging", rejected_dir, analyze=analyze)
     stream = feed_line_stream(spark, source_dir, max_files_per_trigger)
     query = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     if available_now:
