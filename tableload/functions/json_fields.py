@@ -39,17 +39,18 @@ def _variant_schema(schema: T.StructType) -> T.StructType:
 def _strict_value(v: Column, dtype: T.DataType) -> Column:
     """Cast one VARIANT value to ``dtype``; null unless its JSON type fits."""
     kind = F.schema_of_variant(v)
+    target = dtype.simpleString()
     if isinstance(dtype, T.StringType):
-        ok = kind == F.lit("STRING")
-    elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        ok = kind.isin(*_INTEGRAL)
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        ok = kind.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    elif isinstance(dtype, T.BooleanType):
-        ok = kind == F.lit("BOOLEAN")
-    else:
-        raise TypeError(f"unsupported field type {dtype.simpleString()}")
-    return F.when(ok, F.try_variant_get(v, "$", dtype.simpleString()))
+        return F.when(kind == F.lit("STRING"), F.variant_get(v, "$", target))
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        # An integer can still be out of the target's range: that cast may fail, so it is tried.
+        return F.when(kind.isin(*_INTEGRAL), F.try_variant_get(v, "$", target))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        number = kind.isin(*_INTEGRAL, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        return F.when(number, F.variant_get(v, "$", target))
+    if isinstance(dtype, T.BooleanType):
+        return F.when(kind == F.lit("BOOLEAN"), F.variant_get(v, "$", target))
+    raise TypeError(f"unsupported field type {dtype.simpleString()}")
 
 
 def parse_object(line: Column, schema: T.StructType) -> Column:

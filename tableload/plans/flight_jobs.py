@@ -39,10 +39,12 @@ TOP_DELAY_COLUMNS = ["carrier", "origin", "dest", "depdelay", "crsdephour", "dis
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed flight rows (flight_data), all columns nullable."""
     return read_table(spark, tables_dir, "flight_data")
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed lines (flight_json): file_name, line_no, line."""
     return read_table(spark, tables_dir, "flight_json")
 
 
@@ -115,42 +117,51 @@ def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_dl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights of carrier DL exactly (case and blanks count)."""
     return filter_equals(flights(spark, tables_dir), "carrier", "DL")
 
 
 def delayed_over_40(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights whose departure delay is strictly above 40 minutes."""
     return filter_above(flights(spark, tables_dir), "depdelay", 40.0)
 
 
 def route_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination, origin and carrier of every flight."""
     return select_columns(flights(spark, tables_dir), "dest", "origin", "carrier")
 
 
 def carrier_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: row count and every record, sorted (bounded groups only)."""
     df = flights(spark, tables_dir)
     return group_collect(df, "carrier", FLIGHT.feed_names)
 
 
 def carrier_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight records per carrier."""
     return count_by(flights(spark, tables_dir), "carrier", name="rows")
 
 
 def dl_origin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DL flights per origin airport."""
     dl = filter_equals(flights(spark, tables_dir), "carrier", "DL")
     return count_by(select_columns(dl, "dest", "origin", "carrier"), "origin")
 
 
 def dl_origins_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DL flights per origin, numbered by origin code descending (not by count)."""
     counts = dl_origin_counts(spark, tables_dir)
     return with_positions(counts, [F.col("origin").desc_nulls_last()])
 
 
 def top_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest departure delays above 40 minutes, ties by flight id."""
     df = filter_above(flights(spark, tables_dir), "depdelay", 40.0)
     return top_k(df, [F.col("depdelay").desc(), F.col("_id").asc_nulls_last()], 5, TOP_DELAY_COLUMNS)
 
 
 def carrier_count_and_max_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A function run over each carrier's rows on the workers: row count and largest delay."""
     partial, partial_schema, merge, result_schema = count_and_max("depdelay")
     df = flights(spark, tables_dir)
     return group_apply(df, "carrier", partial, partial_schema, merge, result_schema)
@@ -174,6 +185,7 @@ def cached_dl_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete flight rows in the storage layout."""
     return to_stored(complete_flights(spark, tables_dir), stored_spec(spark, tables_dir))
 
 
@@ -215,12 +227,14 @@ def partitioned_write_single_file(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def new_flight_table(spark: SparkSession, tables_dir: str, label: str = "flight") -> LoadTable:
+    """A new, empty carrier-partitioned flight table at a fresh location."""
     spec = stored_spec(spark, tables_dir)
     location = workspace.new_folder(spark, label)
     return define_table(spark, spec, f"{DATABASE}.{workspace.unique_name(label)}", location)
 
 
 def table_rows(spark: SparkSession, table: LoadTable) -> DataFrame:
+    """Every stored row of ``table`` read through the catalog, partition column last."""
     return spark.table(catalog.quote_ident(table.name)).select(*table.spec.stored_names, table.partition_column)
 
 
@@ -331,6 +345,7 @@ def drop_template(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def define_from_schema(spark: SparkSession, tables_dir: str, schema_name: str, partition_column: str | None) -> DataFrame:
+    """Template from a schema document, external table like it, template dropped; the columns left."""
     template, external, _ = _template_and_external(
         spark, tables_dir, schema_name=schema_name, partition_column=partition_column, with_data=False
     )
