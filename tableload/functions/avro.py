@@ -9,10 +9,13 @@ header, fingerprint or length prefix.  By the Avro specification:
 * a union with null is the branch index (a ``long``), then the branch's value.
 
 Spark's own ``to_avro`` / ``from_avro`` live in the optional spark-avro module;
-where it is not on the classpath these functions do the same work.  They run
-inside ``mapInArrow``: each task receives Arrow record batches of its
-partition, so work spreads over the cluster with the input's partitioning and
-no shuffle.  Only flat records of the four types above (or their null unions)
+where it is not on the classpath these functions do the same work.  The
+column jobs run inside ``mapInArrow``: each task receives Arrow record
+batches of its partition, so work spreads over the cluster with the input's
+partitioning and no shuffle, and each batch is coded with numpy by
+:mod:`tableload.functions.avro_batch`.  The per-row functions here
+(:func:`encode_record`, :func:`decode_record`, :func:`check_datum`) state the
+same rules one datum at a time.  Only flat records of the four types above (or their null unions)
 are supported; anything else is rejected when the schema is read.
 """
 
@@ -27,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tableload.functions.avro_batch import decode_batch, encode_batch
 from tableload.workspace import spread
 
 PRIMITIVES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType()}
@@ -240,9 +244,8 @@ def encode_column(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = [batch.column(i).to_pylist() for i in positions]
-            payloads = [encode_record(row, record) for row in zip(*cols)]
-            arrays = [batch.column(i) for i in keep_positions] + [pa.array(payloads, pa.binary())]
+            payloads = encode_batch([batch.column(i) for i in positions], record)
+            arrays = [batch.column(i) for i in keep_positions] + [payloads]
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
     return source.mapInArrow(run, out_schema)
@@ -269,28 +272,12 @@ def decode_column(
         + list(fields.fields)
         + [T.StructField(PROBLEM, T.StringType(), True), T.StructField(TRAILING, T.BooleanType(), True)]
     )
-    arrow_types = [ARROW[f.kind] for f in record.fields]
     n_keep = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads = batch.column(n_keep).to_pylist()
-            columns: list[list] = [[] for _ in record.fields]
-            problems = []
-            trailing = []
-            for buf in payloads:
-                values, problem, extra = check_datum(buf, record)
-                problems.append(problem)
-                trailing.append(extra)
-                if values is None:
-                    for c in columns:
-                        c.append(None)
-                else:
-                    for c, v in zip(columns, values):
-                        c.append(v)
-            arrays = [batch.column(i) for i in range(n_keep)]
-            arrays += [pa.array(c, t) for c, t in zip(columns, arrow_types)]
-            arrays += [pa.array(problems, pa.string()), pa.array(trailing, pa.bool_())]
+            fields_out, problems, trailing = decode_batch(batch.column(n_keep), record)
+            arrays = [batch.column(i) for i in range(n_keep)] + fields_out + [problems, trailing]
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
     return source.mapInArrow(run, out_schema)

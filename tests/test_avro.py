@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,7 @@ from tableload.functions.avro import (
     encode_record,
     parse_avsc,
 )
+from tableload.functions.avro_batch import decode_batch, encode_batch
 
 FLIGHT_AVSC = (
     '{"type": "record", "name": "flight", "fields": ['
@@ -161,3 +163,77 @@ def test_spark_decode_sets_problems(spark):
     assert out[3][PROBLEM] == "truncated" and out[3].text is None
     assert out[4][PROBLEM] == "null"
     assert out[5][PROBLEM] == "malformed"
+
+
+# ---------------------------------------------------------------- batch codec against the per-row codec
+
+
+NULLABLE = parse_avsc(
+    '{"type":"record","name":"n","fields":[{"name":"a","type":["null","string"]},'
+    '{"name":"b","type":["int","null"]},{"name":"c","type":"double"},{"name":"d","type":["null","long"]}]}'
+)
+
+
+def _per_row(payloads, record):
+    fields, problems, trailing = [], [], []
+    for buf in payloads:
+        values, problem, extra = check_datum(buf, record)
+        fields.append(values)
+        problems.append(problem)
+        trailing.append(extra)
+    return fields, problems, trailing
+
+
+def _batch(payloads, record):
+    arrays, problems, trailing = decode_batch(pa.array(payloads, pa.binary()), record)
+    columns = [a.to_pylist() for a in arrays]
+    rows = [None if p is not None else [c[i] for c in columns] for i, p in enumerate(problems.to_pylist())]
+    return rows, problems.to_pylist(), trailing.to_pylist()
+
+
+def _same(a, b):
+    return [_bits(r) if r else r for r in a[0]] == [_bits(r) if r else r for r in b[0]] and a[1:] == b[1:]
+
+
+def _bits(row):
+    return tuple(struct.pack("<d", v) if isinstance(v, float) else v for v in row)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=40)), max_size=30))
+def test_batch_decode_matches_per_row_on_random_bytes(payloads):
+    for record in (FLIGHT, TIP, NULLABLE):
+        assert _same(_batch(payloads, record), _per_row(payloads, record))
+
+
+rows_strategy = st.lists(
+    st.tuples(
+        st.one_of(st.none(), texts),
+        st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+        st.floats(allow_nan=False),
+        st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)),
+    ),
+    max_size=30,
+)
+
+
+@settings(max_examples=200, deadline=None)
+@given(rows_strategy)
+def test_batch_encode_matches_per_row(rows):
+    columns = [
+        pa.array([r[0] for r in rows], pa.string()),
+        pa.array([r[1] for r in rows], pa.int32()),
+        pa.array([r[2] for r in rows], pa.float64()),
+        pa.array([r[3] for r in rows], pa.int64()),
+    ]
+    encoded = encode_batch(columns, NULLABLE).to_pylist()
+    assert encoded == [encode_record(list(r), NULLABLE) for r in rows]
+    decoded = _batch(encoded, NULLABLE)
+    assert [_bits(r) for r in decoded[0]] == [_bits(list(r)) for r in rows]
+
+
+def test_batch_codec_on_sliced_arrays():
+    payloads = pa.array([encode_record(["b", "d", i, "t", "tip", "u"], TIP) for i in range(10)], pa.binary())
+    arrays, problems, _ = decode_batch(payloads.slice(3, 4), TIP)
+    assert arrays[2].to_pylist() == [3, 4, 5, 6]
+    assert problems.null_count == 4
