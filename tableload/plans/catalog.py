@@ -156,14 +156,15 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
     return out
 
 
-def partition_statistics(spark: SparkSession, table: str, column: str) -> DataFrame:
+def partition_statistics(spark: SparkSession, table: str, column: str, parallelism: int = 8) -> DataFrame:
     """Stored statistics of every registered partition: key, ``num_rows``, ``size_in_bytes``.
 
     Read from the catalog (``DESCRIBE EXTENDED ... PARTITION``), so this shows
     what was stored, not a fresh count.  Partitions never analysed show nulls.
+    The lookups are metadata calls; they run from a small thread pool.
     """
-    rows = []
-    for value in partition_values(spark, table):
+
+    def one(value):
         desc = spark.sql(
             f"DESCRIBE EXTENDED {quote_ident(table)} PARTITION ({quote_ident(column)} = :v)", args={"v": value}
         ).collect()
@@ -174,7 +175,14 @@ def partition_statistics(spark: SparkSession, table: str, column: str) -> DataFr
                 if m:
                     size = int(m.group(1))
                     num_rows = int(m.group(2)) if m.group(2) is not None else None
-        rows.append((value, num_rows, size))
+        return (value, num_rows, size)
+
+    values = partition_values(spark, table)
+    if len(values) > 1:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(values))) as pool:
+            rows = list(pool.map(one, values))
+    else:
+        rows = [one(v) for v in values]
     schema = T.StructType(
         [
             T.StructField(column, T.StringType()),

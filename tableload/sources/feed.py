@@ -32,17 +32,16 @@ def read_json(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
 def read_feed_lines(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:
     """Lines of every file under ``uri`` as ``file_name``, ``line``.
 
-    Files are read as text, split on line breaks; empty lines are dropped, as
-    a JSON-lines reader does.  ``glob`` optionally filters file names.
+    Files are read as text and split on line breaks (a final line break ends
+    the last line, it does not start an empty one).  A blank line is kept: it
+    is not a JSON object, so it makes its file invalid, exactly as it would in
+    a table of lines.  ``glob`` optionally filters file names.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = reader.text(uri)
-    return lines.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    ).where(F.length(F.trim(F.col("line"))) > 0)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> DataFrame:

@@ -46,9 +46,7 @@ def feed_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(source_dir)
     )
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")).where(
-        F.length(F.trim(F.col("line"))) > 0
-    )
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 class FeedBatchWriter:
