@@ -19,9 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
 def quote_ident(name: str) -> str:
     """Backtick-quote a (possibly qualified) identifier."""
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
@@ -31,8 +28,12 @@ def _string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """``CREATE DATABASE IF NOT EXISTS``, optionally with its folder at ``location``."""
+    sql = f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}"
+    if location:
+        sql += f" LOCATION {_string_literal(location)}"
+    spark.sql(sql)
 
 
 def column_ddl(schema: T.StructType, partition_column: str | None = None) -> str:

@@ -38,6 +38,12 @@ DATABASE = "flight_loads"
 TOP_DELAY_COLUMNS = ["carrier", "origin", "dest", "depdelay", "crsdephour", "dist", "dofW"]
 
 
+def database(spark: SparkSession) -> str:
+    """The jobs' database, created on first use with its folder under the shared checkpoint directory."""
+    catalog.ensure_database(spark, DATABASE, f"{workspace.checkpoint_root(spark)}/{DATABASE}.db")
+    return DATABASE
+
+
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsed flight rows (flight_data), all columns nullable."""
     return read_table(spark, tables_dir, "flight_data")
@@ -230,7 +236,7 @@ def new_flight_table(spark: SparkSession, tables_dir: str, label: str = "flight"
     """A new, empty carrier-partitioned flight table at a fresh location."""
     spec = stored_spec(spark, tables_dir)
     location = workspace.new_folder(spark, label)
-    return define_table(spark, spec, f"{DATABASE}.{workspace.unique_name(label)}", location)
+    return define_table(spark, spec, f"{database(spark)}.{workspace.unique_name(label)}", location)
 
 
 def table_rows(spark: SparkSession, table: LoadTable) -> DataFrame:
@@ -268,8 +274,7 @@ def partition_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _unregistered_table(spark, tables_dir):
     """A partitioned external table over a folder of complete rows, with no partition registered yet."""
     spec, path, keys = _write_flight_folder(spark, tables_dir)
-    name = f"{DATABASE}.{workspace.unique_name('flight')}"
-    catalog.ensure_database(spark, DATABASE)
+    name = f"{database(spark)}.{workspace.unique_name('flight')}"
     catalog.create_table(spark, name, spec.stored_schema, "p_carrier", path)
     return LoadTable(name, path, spec), keys
 
@@ -312,8 +317,7 @@ def _template_and_external(spark, tables_dir, schema_name="flight", partition_co
     """Template table from a schema document, and an external Parquet table like it at a folder."""
     text = read_schema_text(read_table(spark, tables_dir, "record_schemas"), schema_name)
     spec = spec_from_avsc(text, name=schema_name, partition_column=partition_column)
-    catalog.ensure_database(spark, DATABASE)
-    template = f"{DATABASE}.{workspace.unique_name(schema_name + '_template')}"
+    template = f"{database(spark)}.{workspace.unique_name(schema_name + '_template')}"
     catalog.create_table(
         spark, template, spec.stored_schema, partition_column, workspace.new_folder(spark, "template")
     )

@@ -15,7 +15,7 @@ from tableload.functions.records import missing_field_counts
 from tableload.operators.grouping import count_by
 from tableload.operators.ordering import top_k
 from tableload.plans import catalog
-from tableload.plans.flight_jobs import DATABASE, define_from_schema
+from tableload.plans.flight_jobs import database, define_from_schema
 from tableload.plans.loads import define_table, load_feed_rows
 from tableload.schemas import TIP
 from tableload.sources.tables import read_table
@@ -58,7 +58,7 @@ def tip_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = read_schema_text(read_table(spark, tables_dir, "record_schemas"), "tip")
     spec = spec_from_avsc(text, name="tip")
     table = define_table(
-        spark, spec, f"{DATABASE}.{workspace.unique_name('tip')}", workspace.new_folder(spark, "tip")
+        spark, spec, f"{database(spark)}.{workspace.unique_name('tip')}", workspace.new_folder(spark, "tip")
     )
     quarantine = workspace.new_folder(spark, "tip-quarantine")
     load_feed_rows(spark, table, tips(spark, tables_dir), quarantine=quarantine)
