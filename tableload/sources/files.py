@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableload.workspace import spread
+
 
 def _path_part(uri: str) -> str:
     parsed = urlparse(uri)
@@ -170,7 +172,9 @@ def export_files(df: DataFrame, base: str, path_col: str = "path", content_col:
                 written += 1
             yield pa.RecordBatch.from_arrays([pa.array([written], pa.int64())], names=["files"])
 
-    source = df.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{content_col}`").cast("binary").alias("content"))
+    source = spread(
+        df.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{content_col}`").cast("binary").alias("content"))
+    )
     try:
         total = source.mapInArrow(write, "files long").agg(F.sum("files")).collect()[0][0]
     finally:

@@ -20,6 +20,8 @@ Layouts for a partitioned write:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def write_partitioned(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    observation = Observation("written_keys") if collect_keys else None
+    observation = Observation(f"written_keys_{uuid.uuid4().hex}") if collect_keys else None
     data = _distribute(df, partition_column, layout)
     if observation is not None:
         data = data.observe(observation, F.collect_set(F.col(f"`{partition_column}`")).alias("keys"))
