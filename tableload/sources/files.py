@@ -83,7 +83,8 @@ def read_text_tree(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ listing everything
 
 
-def _filesystem(uri: str):
+def filesystem_for(uri: str):
+    """A pyarrow file system and the path inside it for ``uri`` (a plain path means the local disk)."""
     from pyarrow import fs as pafs
 
     parsed = urlparse(uri)
@@ -100,7 +101,7 @@ def read_all_files(spark: SparkSession, base: str, partitions: int | None = None
     """
     from pyarrow import fs as pafs
 
-    filesystem, root = _filesystem(base)
+    filesystem, root = filesystem_for(base)
     infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
     names = sorted(posixpath.relpath(i.path, root) for i in infos if i.type == pafs.FileType.File)
     listing = spark.createDataFrame([(n,) for n in names], "path string")
@@ -108,7 +109,7 @@ def read_all_files(spark: SparkSession, base: str, partitions: int | None = None
         listing = listing.repartition(partitions or max(1, min(len(names), spark.sparkContext.defaultParallelism)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fsys, top = _filesystem(base)
+        fsys, top = filesystem_for(base)
         for batch in batches:
             paths = batch.column(0).to_pylist()
             contents = []
@@ -147,14 +148,14 @@ def export_files(df: DataFrame, base: str, path_col: str = "path", content_col:
     if bad:
         shown = ", ".join(f"{r.path!r} ({r.problem})" for r in bad)
         raise BadExportPath(f"cannot export: {shown}")
-    filesystem, root = _filesystem(base)
+    filesystem, root = filesystem_for(base)
     staging = f"{root.rstrip('/')}.staging-{uuid.uuid4().hex}"
     filesystem.create_dir(root, recursive=True)
     filesystem.create_dir(staging, recursive=True)
     base_uri = base
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fsys, top = _filesystem(base_uri)
+        fsys, top = filesystem_for(base_uri)
         stage = f"{top.rstrip('/')}.staging-{staging.rsplit('.staging-', 1)[1]}"
         for batch in batches:
             paths = batch.column(0).to_pylist()

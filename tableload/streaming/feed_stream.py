@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableload.functions.records import require_fields, to_stored
 from tableload.plans.loads import LoadTable, publish_partitions
 from tableload.sources.feed import FAILED_FIELD, parse_feed
-from tableload.sources.files import _filesystem
+from tableload.sources.files import filesystem_for
 from tableload.sources.parquet_tables import with_partition_column
 
 _PART = re.compile(r"^part-(\d+)-.*?\.(c\d+)(\..*)?$")
@@ -94,14 +94,14 @@ class FeedBatchWriter:
         keys = self._publish_files(staged, batch_id)
         if keys:
             publish_partitions(spark, self.table, keys, analyze=self.analyze)
-        fs, root = _filesystem(staged)
+        fs, root = filesystem_for(staged)
         fs.delete_dir(root)
 
     def _publish_files(self, staged: str, batch_id: int) -> list[str]:
         from pyarrow import fs as pafs
 
-        fs, root = _filesystem(staged)
-        _, table_root = _filesystem(self.table.location)
+        fs, root = filesystem_for(staged)
+        _, table_root = filesystem_for(self.table.location)
         keys = []
         infos = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
         for info in infos:
