@@ -4,10 +4,12 @@ Counts use Spark's partial aggregation, so only one row per key and task
 crosses the shuffle however skewed the keys are.
 
 :func:`group_apply` runs user code over every row of each group without ever
-holding a whole group in one place: rows are spread over ``salt_buckets``
-sub-groups per key, a *partial* function streams each sub-group as Arrow
-batches, and a *merge* function folds the small partial results per key.  A
-key holding a third of all rows is then processed by ``salt_buckets`` tasks.
+holding a whole group in one place: a first, partially aggregated pass counts
+each key's rows; a key larger than ``rows_per_group`` is split into that many
+hash sub-groups (small keys stay whole), a *partial* function streams each
+sub-group as Arrow batches, and a *merge* function folds the small partial
+results per key.  A key holding a third of all rows is then processed by as
+many tasks as its size calls for.
 """
 
 from __future__ import annotations
@@ -52,9 +54,9 @@ def group_apply(
     partial_schema: T.StructType,
     merge: MergeFn,
     result_schema: T.StructType,
-    salt_buckets: int = 32,
+    rows_per_group: int = 1_000_000,
 ) -> DataFrame:
-    """Run ``partial`` over every row of each key's groups on the workers, then ``merge`` per key.
+    """Run ``partial`` over every row of each key's sub-groups on the workers, then ``merge`` per key.
 
     ``partial`` receives an iterator of Arrow record batches (every row of one
     sub-group exactly once) and returns one record batch of ``partial_schema``
@@ -62,11 +64,20 @@ def group_apply(
     key and returns one record batch of ``result_schema`` columns (without
     the key, which is added in front).
 
-    The salt is a hash of the row's values, so a retried task sees the same
-    rows; identical rows share a sub-group but are still all delivered.
+    A key with ``n`` rows gets ``ceil(n / rows_per_group)`` sub-groups.  The
+    sub-group of a row is a hash of its values, so a retried task sees the
+    same rows; identical rows share a sub-group but are all delivered.
     """
+    if rows_per_group < 1:
+        raise ValueError("rows_per_group must be positive")
+    key_col = F.col(f"`{key}`")
     key_field = df.schema[key]
-    salted = df.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salt_buckets)))
+    sizes = df.groupBy(key_col.alias("_key")).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_group))).alias("_buckets")
+    )
+    with_buckets = df.join(sizes, key_col.eqNullSafe(F.col("_key")), "left").drop("_key")
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    salted = with_buckets.withColumn(SALT, F.pmod(row_hash, F.col("_buckets"))).drop("_buckets")
 
     partial_out = T.StructType([key_field, *partial_schema.fields])
 
@@ -77,7 +88,7 @@ def group_apply(
         columns = [key_array, *out.columns]
         yield pa.RecordBatch.from_arrays(columns, names=partial_out.fieldNames())
 
-    partials = salted.groupBy(F.col(f"`{key}`"), F.col(SALT)).applyInArrow(run_partial, schema=partial_out)
+    partials = salted.groupBy(key_col, F.col(SALT)).applyInArrow(run_partial, schema=partial_out)
 
     result_out = T.StructType([key_field, *result_schema.fields])
 
@@ -87,7 +98,7 @@ def group_apply(
         key_array = pa.array([keys[0].as_py()] * n).cast(_arrow_type(key_field.dataType))
         return pa.Table.from_arrays([key_array, *out.columns], names=result_out.fieldNames())
 
-    return partials.groupBy(F.col(f"`{key}`")).applyInArrow(run_merge, schema=result_out)
+    return partials.groupBy(key_col).applyInArrow(run_merge, schema=result_out)
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:

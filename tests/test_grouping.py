@@ -30,7 +30,7 @@ def test_count_by(spark):
 def test_group_apply_matches_brute_force(spark):
     df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA)
     partial, ps, merge, rs = count_and_max("depdelay")
-    got = {r.carrier: (r.rows, r.max_depdelay) for r in group_apply(df, "carrier", partial, ps, merge, rs, salt_buckets=7).collect()}
+    got = {r.carrier: (r.rows, r.max_depdelay) for r in group_apply(df, "carrier", partial, ps, merge, rs, rows_per_group=13).collect()}
     expected = defaultdict(lambda: [0, None])
     for r in rows():
         e = expected[r[2]]
@@ -55,3 +55,31 @@ def test_group_collect_sorted_records(spark):
         assert got.n == len(recs)
         assert [tuple(x) for x in got.records] == sorted(recs, key=key)
     assert isinstance(df.schema["carrier"].dataType, T.StringType)
+
+
+def test_group_apply_splits_only_large_keys(spark):
+    import math
+
+    import pyarrow as pa
+
+    df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA)
+    partial_schema = T.StructType([T.StructField("rows", T.LongType())])
+    result_schema = T.StructType([T.StructField("rows", T.LongType()), T.StructField("parts", T.LongType())])
+
+    def partial(batches):
+        return pa.RecordBatch.from_arrays([pa.array([sum(b.num_rows for b in batches)], pa.int64())], names=["rows"])
+
+    def merge(table):
+        rows_col = table.column("rows").to_pylist()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([sum(rows_col)], pa.int64()), pa.array([len(rows_col)], pa.int64())], names=["rows", "parts"]
+        )
+
+    out = {r.carrier: (r.rows, r.parts) for r in group_apply(df, "carrier", partial, partial_schema, merge, result_schema, rows_per_group=20).collect()}
+    sizes = Counter(r[2] for r in rows())
+    for carrier, n in sizes.items():
+        total, parts = out[carrier]
+        assert total == n
+        assert parts <= math.ceil(n / 20)
+    assert out["WN"][1] > 1
+    assert all(out[c][1] == 1 for c, n in sizes.items() if n <= 20)
