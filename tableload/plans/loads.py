@@ -110,11 +110,11 @@ def load_feed_rows(
 ) -> list[str]:
     """Load already-parsed feed rows: complete ones into ``table``, the rest to ``quarantine``.
 
-    ``quarantine`` is a folder path; the incomplete rows are written there
-    unchanged as Parquet (replacing an earlier quarantine at that path).
+    ``quarantine`` is a folder path; the incomplete rows are added there
+    unchanged as Parquet, beside those of earlier loads.
     """
     spec = table.spec
     complete, incomplete = split_complete(feed_rows, spec)
     if quarantine:
-        write_parquet(incomplete, quarantine, mode="overwrite")
+        write_parquet(incomplete, quarantine, mode="append")
     return load_rows(spark, table, to_stored(complete, spec), mode=mode, layout=layout)

@@ -8,8 +8,9 @@ unfinished batch with exactly the same files.  Each micro-batch is handled in
 1. lines are parsed with the declared schema; a file with any invalid line is
    rejected whole and reported (files never straddle micro-batches);
 2. the valid files' records are written, guarded by the required-fields
-   rule, to a staging folder for this batch id, hash-distributed into a fixed
-   number of tasks so a replay produces the same files;
+   rule, to a new staging folder for this attempt at the batch,
+   hash-distributed into a fixed number of tasks so a replay produces the
+   same files;
 3. each staged file is renamed into its ``<partition>=<value>`` folder under a
    name derived from the batch id and task number, replacing any copy a
    previous attempt left, so a replayed batch neither loses nor doubles rows;
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +83,10 @@ class FeedBatchWriter:
             stored = require_fields(to_stored(records, spec), spec, stored=True)
             data = with_partition_column(stored, pcol, spec.stored_name(spec.partition_source))
             salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data.columns]), F.lit(self.write_tasks))
-            staged = f"{self.staging_dir}/batch={batch_id}"
+            staged = f"{self.staging_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
             (
                 data.repartition(self.write_tasks, F.col(pcol), salt)
-                .write.mode("overwrite")
+                .write
                 .option("compression", "snappy")
                 .partitionBy(pcol)
                 .parquet(staged)
