@@ -9,6 +9,9 @@ supported:
 
 Both are parsed by :func:`parse_feed` with the declared schema, never an
 inferred one (see :mod:`tableload.functions.json_fields` for the typing rules).
+Parsing is the costly step, so an input that arrives in fewer partitions than
+the cluster has cores (a few small files packed into one split) is spread
+first; a large input is parsed where it lies.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import types as T
 
 from tableload.functions.json_fields import LINE_FIELD, first_failing_field, parse_object
 from tableload.schemas import RecordSpec
+from tableload.workspace import spread
 
 PARSED = "_parsed"
 FAILED_FIELD = "field"
@@ -49,7 +53,7 @@ def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> Da
 
     Other columns of ``lines`` are kept in front.  The raw line is dropped.
     """
-    parsed = lines.withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
+    parsed = spread(lines).withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
     keep = [F.col(f"`{c}`") for c in lines.columns if c != line_col]
     return parsed.select(
         *keep,
@@ -60,7 +64,7 @@ def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> Da
 
 def scan_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """One typed row per line: the key columns of ``lines`` and the declared fields."""
-    parsed = lines.withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
+    parsed = spread(lines).withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
     keep = [F.col(f"`{c}`") for c in lines.columns if c != "line"]
     return parsed.select(*keep, *[F.col(f"{PARSED}.`{n}`").alias(n) for n in spec.feed_names])
 
@@ -68,7 +72,7 @@ def scan_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
 def corrupt_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """Lines that are not one complete JSON object, with their text unchanged."""
     is_object = parse_object(F.col("line"), spec.feed_schema).getField(LINE_FIELD)
-    return lines.where(~is_object)
+    return spread(lines).where(~is_object)
 
 
 def validation_report(lines: DataFrame, spec: RecordSpec) -> DataFrame:

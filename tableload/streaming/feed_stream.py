@@ -9,8 +9,8 @@ unfinished batch with exactly the same files.  Each micro-batch is handled in
    rejected whole and reported (files never straddle micro-batches);
 2. the valid files' records are written, guarded by the required-fields
    rule, to a new staging folder for this attempt at the batch,
-   hash-distributed into a fixed number of tasks so a replay produces the
-   same files;
+   hash-distributed into a number of tasks fixed by the batch's size, so a
+   replay produces the same files;
 3. each staged file is renamed into its ``<partition>=<value>`` folder under a
    name derived from the batch id and task number, replacing any copy a
    previous attempt left, so a replayed batch neither loses nor doubles rows;
@@ -52,16 +52,31 @@ def feed_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 
 
 class FeedBatchWriter:
-    """The ``foreachBatch`` function of the feed stream (see the module notes)."""
+    """The ``foreachBatch`` function of the feed stream (see the module notes).
+
+    A micro-batch holds at most ``maxFilesPerTrigger`` files, so its per-file
+    status (one small row per file) is brought to the driver: it decides which
+    files load, whether a rejection report is written, and how many write
+    tasks the batch needs (one per ``rows_per_task`` valid rows, at most
+    ``max_write_tasks``).  All three depend only on the batch's input, so a
+    replayed batch makes the same decisions and the same files.
+    """
 
     def __init__(
-        self, table: LoadTable, staging_dir: str, rejected_dir: str, write_tasks: int = 8, analyze: bool = False
+        self,
+        table: LoadTable,
+        staging_dir: str,
+        rejected_dir: str,
+        max_write_tasks: int = 64,
+        rows_per_task: int = 500_000,
+        analyze: bool = False,
     ):
         self.table = table
         self.analyze = analyze
         self.staging_dir = staging_dir.rstrip("/")
         self.rejected_dir = rejected_dir.rstrip("/")
-        self.write_tasks = write_tasks
+        self.max_write_tasks = max_write_tasks
+        self.rows_per_task = rows_per_task
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -70,24 +85,28 @@ class FeedBatchWriter:
         parsed = parse_feed(batch, spec).persist()
         try:
             status = parsed.groupBy("file_name").agg(
+                F.count(F.lit(1)).alias("lines"),
                 F.count(F.col(FAILED_FIELD)).alias("bad_lines"),
                 F.array_sort(F.collect_set(F.col(FAILED_FIELD))).alias("failed_fields"),
-            )
-            rejected = status.where(F.col("bad_lines") > 0).select(
-                "file_name", "failed_fields", F.lit(batch_id).cast("bigint").alias("batch_id")
-            )
-            rejected.write.mode("overwrite").parquet(f"{self.rejected_dir}/batch={batch_id}")
-
-            valid_files = status.where(F.col("bad_lines") == 0).select("file_name")
-            records = parsed.where(F.col(FAILED_FIELD).isNull()).join(valid_files, "file_name", "left_semi")
+            ).collect()
+            rejected = [(r.file_name, r.failed_fields, batch_id) for r in status if r.bad_lines > 0]
+            if rejected:
+                spark.createDataFrame(
+                    rejected, "file_name string, failed_fields array<string>, batch_id bigint"
+                ).write.mode("overwrite").parquet(f"{self.rejected_dir}/batch={batch_id}")
+            valid_files = sorted(r.file_name for r in status if r.bad_lines == 0)
+            valid_rows = sum(r.lines for r in status if r.bad_lines == 0)
+            if not valid_files:
+                return
+            tasks = max(1, min(self.max_write_tasks, -(-valid_rows // self.rows_per_task)))
+            records = parsed.where(F.col(FAILED_FIELD).isNull() & F.col("file_name").isin(valid_files))
             stored = require_fields(to_stored(records, spec), spec, stored=True)
             data = with_partition_column(stored, pcol, spec.stored_name(spec.partition_source))
-            salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data.columns]), F.lit(self.write_tasks))
+            salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data.columns]), F.lit(tasks))
             staged = f"{self.staging_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
             (
-                data.repartition(self.write_tasks, F.col(pcol), salt)
-                .write
-                .option("compression", "snappy")
+                data.repartition(tasks, F.col(pcol), salt)
+                .write.option("compression", "snappy")
                 .partitionBy(pcol)
                 .parquet(staged)
             )
