@@ -89,6 +89,19 @@ SELECT file_name, count(*) AS lines, count(field) AS invalid_lines,
        CASE WHEN count(field) > 0 THEN array_to_string(list_sort(list_distinct(list(field))), ',') END AS failed_fields
 FROM validated GROUP BY file_name"""
 
+# Per feed file: records, records whose flight day (from the id) precedes the feed day, most days late.
+LATE_FEED_RECORDS_SQL = f"""
+WITH {TYPED_FEED_CTE},
+days AS (
+  SELECT file_name,
+         date_diff('day',
+                   CAST(try_strptime(regexp_extract(_id, '-([0-9]{{8}})-', 1), '%Y%m%d') AS DATE),
+                   CAST(try_strptime(regexp_extract(file_name, '^flights([0-9]{{8}})_', 1), '%Y%m%d') AS DATE)) AS late
+  FROM typed)
+SELECT file_name, count(*) AS records, count(*) FILTER (WHERE late > 0) AS late_records,
+       CAST(max(late) FILTER (WHERE late > 0) AS INTEGER) AS max_days_late
+FROM days GROUP BY file_name"""
+
 ALL_FLIGHTS_SQL = "SELECT * FROM flight_data"
 
 DL_FLIGHTS_SQL = "SELECT * FROM flight_data WHERE carrier = 'DL'"

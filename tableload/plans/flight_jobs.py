@@ -104,6 +104,25 @@ def feed_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: records, records whose flight day (from the id) precedes the file's feed day, most days late.
+
+    An overwrite load replaces whole carrier partitions with a file's records,
+    so records that arrive days late are worth watching.  The feed day comes
+    from the file name (``flightsYYYYMMDD_...``), the flight day from the id
+    (``...-YYYYMMDD-...``); lines without a usable id count as records only.
+    """
+    typed = scan_lines(feed_lines(spark, tables_dir), FLIGHT)
+    file_day = F.to_date(F.try_to_timestamp(F.regexp_extract("file_name", r"^flights(\d{8})_", 1), F.lit("yyyyMMdd")))
+    flight_day = F.to_date(F.try_to_timestamp(F.regexp_extract("_id", r"-(\d{8})-", 1), F.lit("yyyyMMdd")))
+    days_late = F.datediff(file_day, flight_day)
+    return typed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(days_late > 0, 1)).alias("late_records"),
+        F.max(F.when(days_late > 0, days_late)).cast("int").alias("max_days_late"),
+    )
+
+
 def typed_bind_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """flight_data bound by name to the flight record type."""
     return typed_bind(flights(spark, tables_dir), FLIGHT_FEED_SCHEMA)
