@@ -1,0 +1 @@
+"""Row-level operators: filters, projections, grouping, per-group functions, ordering and top-k."""

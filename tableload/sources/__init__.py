@@ -1,0 +1 @@
+"""Reading and writing: JSON-lines feeds, Parquet tables and partitions, folder trees of files."""
