@@ -1,9 +1,14 @@
 """Strict, schema-driven parsing of JSON-lines text.
 
-Each line is parsed once by Spark's JSON reader (``from_json``) into a struct
-holding the declared fields as VARIANT values, so the JSON type of every value
-is known exactly.  Values are then cast to their declared types under strict
-rules:
+Each line is parsed once by Spark's JSON reader (``from_json``).  String
+fields are read as VARIANT values, so the JSON type of the value is known
+exactly (Spark's typed reader would turn a number into text); numeric fields
+are read with their declared types, with non-numeric number tokens refused
+(Spark's typed reader is strict for numbers once quoted ``"NaN"`` and
+``"Infinity"`` are ruled out).  That mixed read relies on Spark keeping the
+good fields of a row with one bad field (``spark.sql.json.enablePartialResults``,
+on by default); where a session turns that off, every field is read as a
+VARIANT and cast afterwards, with the same results.  The rules:
 
 * string fields take JSON strings only (a JSON number is a type error, not text);
 * 32- and 64-bit integer fields take JSON integers within range (``1.5`` fails);
@@ -20,7 +25,7 @@ code: no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,25 +58,56 @@ def _strict_value(v: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported field type {dtype.simpleString()}")
 
 
-def parse_object(line: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct with one strictly typed field per declared field.
+_NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 
-    The struct also carries ``_line``: true when the text is one JSON object.
-    """
+
+def _partial_results() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return str(spark.conf.get("spark.sql.json.enablePartialResults", "false")).lower() == "true"
+
+
+def _brace_delimited(line: Column) -> Column:
+    trimmed = F.trim(line)
+    return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
+
+
+def _parse_all_variant(line: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
     parsed = F.from_json(
         line, _variant_schema(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
     )
-    trimmed = F.trim(line)
-    is_object = (
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT_FIELD).isNull()
-        & trimmed.startswith(F.lit("{"))
-        & trimmed.endswith(F.lit("}"))
+    is_object = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & _brace_delimited(line)
+    values = [_strict_value(parsed.getField(f.name), f.dataType) for f in schema.fields]
+    return is_object, values
+
+
+def _parse_mixed(line: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
+    read_schema = T.StructType(
+        [
+            T.StructField(f.name, f.dataType if isinstance(f.dataType, _NUMERIC) else T.VariantType(), True)
+            for f in schema.fields
+        ]
     )
-    typed = [
-        F.when(is_object, _strict_value(parsed.getField(f.name), f.dataType)).alias(f.name)
+    parsed = F.from_json(line, read_schema, {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
+    is_object = F.json_object_keys(line).isNotNull() & _brace_delimited(line)
+    values = [
+        parsed.getField(f.name) if isinstance(f.dataType, _NUMERIC) else _strict_value(parsed.getField(f.name), f.dataType)
         for f in schema.fields
     ]
+    return is_object, values
+
+
+def parse_object(line: Column, schema: T.StructType, mixed: bool | None = None) -> Column:
+    """Parse JSON text into a struct with one strictly typed field per declared field.
+
+    The struct also carries ``_line``: true when the text is one JSON object.
+    ``mixed`` chooses the read (see the module notes); by default it follows
+    the active session's partial-results setting.
+    """
+    use_mixed = _partial_results() if mixed is None else mixed
+    is_object, values = (_parse_mixed if use_mixed else _parse_all_variant)(line, schema)
+    typed = [F.when(is_object, v).alias(f.name) for f, v in zip(schema.fields, values)]
     return F.struct(*typed, is_object.alias(LINE_FIELD))
 
 

@@ -84,3 +84,36 @@ def test_corrupt_lines_keep_text(lines):
     bad = {r.line_no: r.line for r in corrupt_lines(lines, FLIGHT).collect()}
     assert set(bad) == {14, 15, 16, 17}
     assert bad[15] == "ERROR: upstream feed timeout"
+
+
+# Made-up edge-case lines: both ways of reading must type them identically.
+EDGE_LINES = [line for _, line, _ in CASES] + [
+    '{"_id": "a", "dofW": -0, "depdelay": 1e400, "dist": -1e-320, "crsdeptime": 100000000000000000000000000000}',
+    '{"_id": "a", "dofW": 2147483647, "crsdephour": -2147483648, "depdelay": "NaN", "arrdelay": "Infinity"}',
+    '{"_id": "a", "dofW": 1E2, "carrier": true, "origin": {"x": 1}, "dest": ["y"], "dist": 12.5e1}',
+    '{"_id": "dup", "_id": "dup2", "dofW": 1, "dofW": 2}',
+    '  {"_id": "spaced"}  ',
+    '{}',
+    '',
+    'null',
+    '"text"',
+    '{"_id": "x"} {"_id": "y"}',
+    '{"_id": "esc\\"aped \\u00e9\\n", "origin": "\\ud83d\\ude00"}',
+]
+
+
+def test_mixed_and_variant_reads_agree(spark):
+    from pyspark.sql import functions as F
+
+    from tableload.functions.json_fields import first_failing_field, parse_object
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(EDGE_LINES)], "i int, line string")
+    out = {}
+    for mixed in (True, False):
+        parsed = parse_object(F.col("line"), FLIGHT.feed_schema, mixed=mixed)
+        rows = df.select(
+            "i", parsed.alias("p"), first_failing_field(parsed, FLIGHT.feed_schema, FLIGHT.non_empty).alias("field")
+        ).collect()
+        out[mixed] = {r.i: (tuple(r.p), r.field) for r in rows}
+    for i, line in enumerate(EDGE_LINES):
+        assert out[True][i] == out[False][i], line
