@@ -1,4 +1,4 @@
-"""Reference SQL for the flight and tip jobs, written for DuckDB over the input tables.
+"""DuckDB statements stating what the flight, tip and file jobs return, over the input tables.
 
 Each statement states what one job returns, independently of Spark, with
 the input tables registered as views under their own names (``flight_data``,
