@@ -228,16 +228,21 @@ def encode_column(
     columns: list[str],
     payload: str = "payload",
     keep: list[str] | None = None,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Add ``payload``: the bare datum of ``columns`` (one per record field, in order).
 
     ``keep`` names the input columns to return in front of the payload
-    (default: all of them).
+    (default: all of them).  ``spread_input`` spreads an input read as few
+    splits over the cluster (see :func:`tableload.workspace.spread`); pass
+    false when ``df`` is already the output of a shuffle.
     """
     if len(columns) != len(record.fields):
         raise ValueError("one column per record field is needed")
     keep = list(df.columns) if keep is None else list(keep)
-    source = spread(df.select(*[f"`{c}`" for c in dict.fromkeys(keep + columns)]))
+    source = df.select(*[f"`{c}`" for c in dict.fromkeys(keep + columns)])
+    if spread_input:
+        source = spread(source)
     positions = [source.columns.index(c) for c in columns]
     keep_positions = [source.columns.index(c) for c in keep]
     out_schema = T.StructType([source.schema[c] for c in keep] + [T.StructField(payload, T.BinaryType(), True)])
@@ -257,6 +262,7 @@ def decode_column(
     payload: str = "payload",
     keep: list[str] | None = None,
     renames: dict[str, str] | None = None,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Expand ``payload`` into typed record columns plus ``problem`` and ``trailing_bytes``.
 
@@ -265,7 +271,9 @@ def decode_column(
     ``trailing_bytes`` is true when bytes follow a complete record.
     """
     keep = [c for c in (df.columns if keep is None else keep) if c != payload]
-    source = spread(df.select(*[f"`{c}`" for c in keep], f"`{payload}`"))
+    source = df.select(*[f"`{c}`" for c in keep], f"`{payload}`")
+    if spread_input:
+        source = spread(source)
     fields = record.spark_schema(renames)
     out_schema = T.StructType(
         [source.schema[c] for c in keep]

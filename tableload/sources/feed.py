@@ -48,12 +48,14 @@ def read_feed_lines(spark: SparkSession, uri: str, glob: str | None = None) -> D
     return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> DataFrame:
+def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line", spread_input: bool = True) -> DataFrame:
     """Add the typed feed fields and ``field``, the first failing field (null when valid).
 
     Other columns of ``lines`` are kept in front.  The raw line is dropped.
+    ``spread_input``: spread lines read as few splits (pass false for the
+    output of a shuffle).
     """
-    parsed = spread(lines).withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
+    parsed = (spread(lines) if spread_input else lines).withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
     keep = [F.col(f"`{c}`") for c in lines.columns if c != line_col]
     return parsed.select(
         *keep,
@@ -62,21 +64,21 @@ def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> Da
     )
 
 
-def scan_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
+def scan_lines(lines: DataFrame, spec: RecordSpec, spread_input: bool = True) -> DataFrame:
     """One typed row per line: the key columns of ``lines`` and the declared fields."""
-    parsed = spread(lines).withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
+    parsed = (spread(lines) if spread_input else lines).withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
     keep = [F.col(f"`{c}`") for c in lines.columns if c != "line"]
     return parsed.select(*keep, *[F.col(f"{PARSED}.`{n}`").alias(n) for n in spec.feed_names])
 
 
-def corrupt_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
+def corrupt_lines(lines: DataFrame, spec: RecordSpec, spread_input: bool = True) -> DataFrame:
     """Lines that are not one complete JSON object, with their text unchanged."""
     is_object = parse_object(F.col("line"), spec.feed_schema).getField(LINE_FIELD)
-    return spread(lines).where(~is_object)
+    return (spread(lines) if spread_input else lines).where(~is_object)
 
 
-def validation_report(lines: DataFrame, spec: RecordSpec) -> DataFrame:
+def validation_report(lines: DataFrame, spec: RecordSpec, spread_input: bool = True) -> DataFrame:
     """One row per invalid line: its key columns and the first failing field."""
-    parsed = parse_feed(lines, spec)
+    parsed = parse_feed(lines, spec, spread_input=spread_input)
     keep = [c for c in lines.columns if c != "line"]
     return parsed.where(F.col(FAILED_FIELD).isNotNull()).select(*keep, FAILED_FIELD)

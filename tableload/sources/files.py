@@ -142,8 +142,14 @@ def path_problems(df: DataFrame, path_col: str = "path") -> DataFrame:
     return per_path.select("path", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def export_files(df: DataFrame, base: str, path_col: str = "path", content_col: str = "content") -> int:
-    """Write each row's bytes to ``<base>/<path>`` (folders created, files replaced); return the file count."""
+def export_files(
+    df: DataFrame, base: str, path_col: str = "path", content_col: str = "content", spread_input: bool = True
+) -> int:
+    """Write each row's bytes to ``<base>/<path>`` (folders created, files replaced); return the file count.
+
+    ``spread_input`` spreads an input read as few splits over the cluster;
+    pass false when ``df`` is already the output of a shuffle.
+    """
     bad = path_problems(df, path_col).limit(5).collect()
     if bad:
         shown = ", ".join(f"{r.path!r} ({r.problem})" for r in bad)
@@ -173,9 +179,9 @@ def export_files(df: DataFrame, base: str, path_col: str = "path", content_col:
                 written += 1
             yield pa.RecordBatch.from_arrays([pa.array([written], pa.int64())], names=["files"])
 
-    source = spread(
-        df.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{content_col}`").cast("binary").alias("content"))
-    )
+    source = df.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{content_col}`").cast("binary").alias("content"))
+    if spread_input:
+        source = spread(source)
     try:
         total = source.mapInArrow(write, "files long").agg(F.sum("files")).collect()[0][0]
     finally:
