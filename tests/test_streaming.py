@@ -74,3 +74,17 @@ def test_decode_stream_exactly_once(spark):
     got = sorted((r.datum_id, r.name, r.n) for r in read_decoded(spark, out, record).collect())
     assert got == [(i, f"n{i}", i) for i in range(10)]
     assert [r.datum_id for r in spark.read.parquet(quarantine).collect()] == [99]
+
+
+def test_feed_stream_can_store_statistics(spark):
+    from tableload.plans import catalog
+
+    source = workspace.new_folder(spark, "arrivals")
+    table = define_table(spark, FLIGHT, f"test_stream.{workspace.unique_name('f')}", workspace.new_folder(spark, "f"))
+    # A made-up feed file.
+    write_file(source, "flights20170101_00000.json", [feed_line(1, "DL"), feed_line(2, "DL"), feed_line(3, "UA")])
+    start_feed_stream(
+        spark, source, table, workspace.new_folder(spark, "ckpt"), workspace.new_folder(spark, "rej"), analyze=True
+    ).awaitTermination()
+    stats = {r.p_carrier: r.num_rows for r in catalog.partition_statistics(spark, table.name, "p_carrier").collect()}
+    assert stats == {"DL": 2, "UA": 1}
