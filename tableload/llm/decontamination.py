@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ from tableload.llm.tables import free_name
 from tableload.llm.words import plain_words, shingles
 
 K1, B = 1.2, 0.75
-BLOCK = 16
-ITEMS_PER_INDEX = 4096
+BLOCK = 4
+ITEMS_PER_INDEX = 1024
 MATCH_TYPE = "array<struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double>>"
 
 
@@ -93,7 +94,8 @@ class ItemIndex:
         blocks = self.block_max[words].sum(axis=0) >= threshold
         if not blocks.any():
             return []
-        at = np.concatenate([np.arange(self.starts[w], self.starts[w + 1]) for w in words])
+        held = self.starts[words + 1] - self.starts[words]
+        at = np.arange(held.sum()) + np.repeat(self.starts[words] - np.cumsum(held) + held, held)
         at = at[blocks[self.items[at] // BLOCK]]
         scores = np.bincount(self.items[at], self.weights[at])
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold)]
@@ -101,7 +103,7 @@ class ItemIndex:
     def matches(self, text: str, threshold: float, overlap: float, shingle: int) -> list[dict]:
         """The verified items in ``text``, each with its best passage's figures."""
         words = plain_words(text)
-        known = np.fromiter((self.vocabulary.get(w, -1) for w in words), np.int64, len(words))
+        known = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
         sums = np.concatenate([[0.0], np.cumsum(np.where(known >= 0, self.word_max[known], 0.0))])
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))

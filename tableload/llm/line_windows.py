@@ -33,8 +33,8 @@ def line_windows(text: str, size: int) -> list[tuple[int, bytes]]:
     ]
 
 
-def without_windows(text: str, starts: list[int], size: int) -> str:
-    """``text`` without the lines covered by the windows that begin at ``starts``."""
+def without_windows(text: str, starts: list[int], size: int) -> tuple[str, int]:
+    """``text`` without the lines covered by the windows that begin at ``starts``, and their number."""
     lines = text.split("\n")
     begins, open_lines = set(starts), 0
     kept = []
@@ -47,7 +47,7 @@ def without_windows(text: str, starts: list[int], size: int) -> str:
             open_lines -= 1
         else:
             kept.append(line)
-    return "\n".join(kept)
+    return "\n".join(kept), len(lines) - len(kept)
 
 
 def remove_repeated_lines(
@@ -106,18 +106,15 @@ def remove_repeated_lines(
 
     starts = free_name(table, "starts")
     cut = F.pandas_udf(
-        lambda texts, begins: pd.Series(
-            [t if b is None else without_windows(t, list(b), window) for t, b in zip(texts, begins)],
-            dtype=object,
+        lambda texts, begins: pd.DataFrame(
+            [(t, 0) if b is None else without_windows(t, list(b), window) for t, b in zip(texts, begins)],
+            columns=["text", "lines"],
         ),
-        "string",
+        "text string, lines int",
     )
-    joined = table.join(later.withColumnRenamed("starts", starts), row, "left")
-    new_text = F.when(F.col(starts).isNull(), F.col(text_col)).otherwise(cut(text_col, starts))
-    kept = [new_text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    result = free_name(table, "result")
+    joined = table.join(later.withColumnRenamed("starts", starts), row, "left").withColumn(result, cut(text_col, starts))
+    kept = [F.col(f"{result}.text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
     if count_col:
-        lines_before = F.size(F.split(text_col, "\n", -1))
-        lines_after = F.size(F.split(new_text, "\n", -1))
-        all_cut = F.when(F.col(starts).isNull(), 0).otherwise(lines_before - lines_after)
-        kept.append(all_cut.cast("int").alias(count_col))
+        kept.append(F.col(f"{result}.lines").alias(count_col))
     return joined.select(kept)
