@@ -26,12 +26,12 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tableload.functions.avro_batch import decode_batch, encode_batch
-from tableload.workspace import spread
 
 PRIMITIVES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType()}
 ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
@@ -228,21 +228,16 @@ def encode_column(
     columns: list[str],
     payload: str = "payload",
     keep: list[str] | None = None,
-    spread_input: bool = True,
 ) -> DataFrame:
     """Add ``payload``: the bare datum of ``columns`` (one per record field, in order).
 
     ``keep`` names the input columns to return in front of the payload
-    (default: all of them).  ``spread_input`` spreads an input read as few
-    splits over the cluster (see :func:`tableload.workspace.spread`); pass
-    false when ``df`` is already the output of a shuffle.
+    (default: all of them).
     """
     if len(columns) != len(record.fields):
         raise ValueError("one column per record field is needed")
     keep = list(df.columns) if keep is None else list(keep)
     source = df.select(*[f"`{c}`" for c in dict.fromkeys(keep + columns)])
-    if spread_input:
-        source = spread(source)
     positions = [source.columns.index(c) for c in columns]
     keep_positions = [source.columns.index(c) for c in keep]
     out_schema = T.StructType([source.schema[c] for c in keep] + [T.StructField(payload, T.BinaryType(), True)])
@@ -262,7 +257,6 @@ def decode_column(
     payload: str = "payload",
     keep: list[str] | None = None,
     renames: dict[str, str] | None = None,
-    spread_input: bool = True,
 ) -> DataFrame:
     """Expand ``payload`` into typed record columns plus ``problem`` and ``trailing_bytes``.
 
@@ -272,8 +266,6 @@ def decode_column(
     """
     keep = [c for c in (df.columns if keep is None else keep) if c != payload]
     source = df.select(*[f"`{c}`" for c in keep], f"`{payload}`")
-    if spread_input:
-        source = spread(source)
     fields = record.spark_schema(renames)
     out_schema = T.StructType(
         [source.schema[c] for c in keep]
@@ -289,3 +281,34 @@ def decode_column(
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
     return source.mapInArrow(run, out_schema)
+
+
+UNKNOWN_SCHEMA = "unknown schema"
+
+
+def check_column(
+    df: DataFrame, records: dict[str, AvroRecord], schema_col: str = "schema_name", payload: str = "payload"
+) -> DataFrame:
+    """Replace ``payload`` by its ``problem`` against the schema that ``schema_col`` names.
+
+    ``problem`` is as in :func:`decode_column`, ``'trailing_bytes'`` for a complete
+    record with bytes behind it, ``'unknown schema'`` where ``records`` has no such
+    name, or null.  All schemas are checked in one pass over the datums.
+    """
+    keep = [c for c in df.columns if c != payload]
+    out_schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(PROBLEM, T.StringType(), True)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = np.array(batch.column(keep.index(schema_col)).to_pylist(), object)
+            problems = np.full(len(names), UNKNOWN_SCHEMA, object)
+            for name, record in records.items():
+                rows = np.flatnonzero(names == name)
+                if len(rows):
+                    _, found, trailing = decode_batch(batch.column(len(keep)).take(pa.array(rows)), record)
+                    extra = [TRAILING if t else None for t in trailing.to_pylist()]
+                    problems[rows] = [p or e for p, e in zip(found.to_pylist(), extra)]
+            arrays = [batch.column(i) for i in range(len(keep))] + [pa.array(problems.tolist(), pa.string())]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
+
+    return df.select(*[f"`{c}`" for c in keep], f"`{payload}`").mapInArrow(run, out_schema)

@@ -29,16 +29,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
 LINE_FIELD = "_line"
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _variant_schema(schema: T.StructType) -> T.StructType:
-    fields = [T.StructField(f.name, T.VariantType(), True) for f in schema.fields]
-    fields.append(T.StructField(CORRUPT_FIELD, T.StringType(), True))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(f.name, T.VariantType(), True) for f in schema.fields])
 
 
 def _strict_value(v: Column, dtype: T.DataType) -> Column:
@@ -68,16 +65,30 @@ def _partial_results() -> bool:
     return str(spark.conf.get("spark.sql.json.enablePartialResults", "false")).lower() == "true"
 
 
-def _brace_delimited(line: Column) -> Column:
-    trimmed = F.trim(line)
-    return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
+# A complete JSON string: no raw control character inside, backslashes always with what they escape.
+_JSON_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+
+
+def is_one_object(line: Column) -> Column:
+    """True when the text is exactly one JSON object, white space around it allowed.
+
+    Put into an array, one value gives one element, and two with another value
+    behind it; text that closes the array early cannot satisfy both.  Spark's
+    array functions also take single-quoted strings and raw control characters,
+    so lines that hold such characters must have them inside, or not in,
+    proper strings.
+    """
+    starts = F.trim(line, F.lit(" \t\r\n")).startswith("{")
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    doubtful = line.rlike(r"['\x00-\x1F]")
+    proper = F.when(doubtful, ~F.regexp_replace(line, _JSON_STRING, "").rlike("[\"']")).otherwise(F.lit(True))
+    return F.coalesce(starts & alone & closed & proper, F.lit(False))
 
 
 def _parse_all_variant(line: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
-    parsed = F.from_json(
-        line, _variant_schema(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
-    )
-    is_object = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & _brace_delimited(line)
+    parsed = F.from_json(line, _variant_schema(schema), {"mode": "PERMISSIVE"})
+    is_object = is_one_object(line)
     values = [_strict_value(parsed.getField(f.name), f.dataType) for f in schema.fields]
     return is_object, values
 
@@ -90,7 +101,7 @@ def _parse_mixed(line: Column, schema: T.StructType) -> tuple[Column, list[Colum
         ]
     )
     parsed = F.from_json(line, read_schema, {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
-    is_object = F.json_object_keys(line).isNotNull() & _brace_delimited(line)
+    is_object = is_one_object(line)
     values = [
         parsed.getField(f.name) if isinstance(f.dataType, _NUMERIC) else _strict_value(parsed.getField(f.name), f.dataType)
         for f in schema.fields

@@ -1,15 +1,9 @@
-"""Grouping: counts per key, gathered groups, and a per-group function on the workers.
-
-Counts use Spark's partial aggregation, so only one row per key and task
-crosses the shuffle however skewed the keys are.
-
-:func:`group_apply` runs user code over every row of each group without ever
-holding a whole group in one place: a first, partially aggregated pass counts
-each key's rows; a key larger than ``rows_per_group`` is split into that many
-hash sub-groups (small keys stay whole), a *partial* function streams each
-sub-group as Arrow batches, and a *merge* function folds the small partial
-results per key.  A key holding a third of all rows is then processed by as
-many tasks as its size calls for.
+"""Grouping: counts per key, records gathered in chunks, and a per-group function on the workers.
+
+None of these ever holds a whole group in one place, so a key with a third of
+all rows is as easy as any other.  Counts use Spark's partial aggregation.  The
+other two split each key by the input partition its rows come from: the number
+of pieces follows the size of the input.
 """
 
 from __future__ import annotations
@@ -17,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SALT = "_salt"
+PIECE = "_piece"
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
@@ -29,18 +23,17 @@ def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     return df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_collect(df: DataFrame, key: str, columns: list[str], count: str = "n", records: str = "records") -> DataFrame:
-    """One row per key with its row count and every row as a struct, sorted ascending.
+def record_chunks(df: DataFrame, key: str, columns: list[str], max_rows: int = 1000) -> DataFrame:
+    """Every row as a struct, gathered per key in arrays of at most ``max_rows``: ``key``, ``chunk``, ``records``.
 
-    Structs sort field by field in column order, nulls first.  A group becomes
-    one array value, so this suits groups that fit in one task's memory; for
-    unbounded groups use :func:`group_apply`, which streams them.
+    ``chunk`` tells apart the arrays of a key.  Each row is in exactly one of
+    them, repeats kept; records are sorted within their chunk.
     """
     record = F.struct(*[F.col(f"`{c}`") for c in columns])
-    return df.groupBy(F.col(f"`{key}`")).agg(
-        F.count(F.lit(1)).alias(count),
-        F.sort_array(F.collect_list(record)).alias(records),
-    )
+    rows = df.select(F.col(f"`{key}`"), record.alias("record"), F.spark_partition_id().alias(PIECE))
+    place = F.row_number().over(Window.partitionBy(key, PIECE).orderBy("record")) - 1
+    chunk = F.col(PIECE).cast("bigint") * F.lit(1 << 32) + F.floor(place / F.lit(max_rows))
+    return rows.withColumn("chunk", chunk).groupBy(key, "chunk").agg(F.sort_array(F.collect_list("record")).alias("records"))
 
 
 PartialFn = Callable[[Iterator[pa.RecordBatch]], pa.RecordBatch]
@@ -50,55 +43,42 @@ MergeFn = Callable[[pa.Table], pa.RecordBatch]
 def group_apply(
     df: DataFrame,
     key: str,
+    columns: list[str],
     partial: PartialFn,
     partial_schema: T.StructType,
     merge: MergeFn,
     result_schema: T.StructType,
-    rows_per_group: int = 1_000_000,
 ) -> DataFrame:
-    """Run ``partial`` over every row of each key's sub-groups on the workers, then ``merge`` per key.
+    """Run ``partial`` over the pieces of each key's rows on the workers, then ``merge`` per key.
 
-    ``partial`` receives an iterator of Arrow record batches (every row of one
-    sub-group exactly once) and returns one record batch of ``partial_schema``
-    columns.  ``merge`` receives the Arrow table of all partial rows of one
-    key and returns one record batch of ``result_schema`` columns (without
-    the key, which is added in front).
+    ``partial`` receives an iterator of Arrow record batches with ``columns``
+    (every row of one piece exactly once) and returns one record batch of
+    ``partial_schema`` columns.  ``merge`` receives the Arrow table of all
+    partial rows of one key and returns one record batch of ``result_schema``
+    columns (without the key, which is added in front).
 
-    A key with ``n`` rows gets ``ceil(n / rows_per_group)`` sub-groups.  The
-    sub-group of a row is a hash of its values, so a retried task sees the
-    same rows; identical rows share a sub-group but are all delivered.
+    Rows are shuffled once, and only ``columns`` and the key.
     """
-    if rows_per_group < 1:
-        raise ValueError("rows_per_group must be positive")
-    key_col = F.col(f"`{key}`")
     key_field = df.schema[key]
-    sizes = df.groupBy(key_col.alias("_key")).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_group))).alias("_buckets")
-    )
-    with_buckets = df.join(sizes, key_col.eqNullSafe(F.col("_key")), "left").drop("_key")
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    salted = with_buckets.withColumn(SALT, F.pmod(row_hash, F.col("_buckets"))).drop("_buckets")
+    needed = dict.fromkeys([key, *columns])
+    pieces = df.select(*[F.col(f"`{c}`") for c in needed], F.spark_partition_id().alias(PIECE))
+
+    def with_key(value: object, out: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([value] * out.num_rows, _arrow_type(key_field.dataType)), *out.columns]
 
     partial_out = T.StructType([key_field, *partial_schema.fields])
 
     def run_partial(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = partial(batches)
-        n = out.num_rows
-        key_array = pa.array([keys[0].as_py()] * n).cast(_arrow_type(key_field.dataType))
-        columns = [key_array, *out.columns]
-        yield pa.RecordBatch.from_arrays(columns, names=partial_out.fieldNames())
-
-    partials = salted.groupBy(key_col, F.col(SALT)).applyInArrow(run_partial, schema=partial_out)
+        yield pa.RecordBatch.from_arrays(with_key(keys[0].as_py(), partial(batches)), names=partial_out.fieldNames())
 
+    partials = pieces.groupBy(F.col(f"`{key}`"), PIECE).applyInArrow(run_partial, schema=partial_out)
     result_out = T.StructType([key_field, *result_schema.fields])
 
     def run_merge(keys: tuple, table: pa.Table) -> pa.Table:
-        out = merge(table.drop_columns([key]))
-        n = out.num_rows
-        key_array = pa.array([keys[0].as_py()] * n).cast(_arrow_type(key_field.dataType))
-        return pa.Table.from_arrays([key_array, *out.columns], names=result_out.fieldNames())
+        merged = merge(table.drop_columns([key]))
+        return pa.Table.from_arrays(with_key(keys[0].as_py(), merged), names=result_out.fieldNames())
 
-    return partials.groupBy(key_col).applyInArrow(run_merge, schema=result_out)
+    return partials.groupBy(F.col(f"`{key}`")).applyInArrow(run_merge, schema=result_out)
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:

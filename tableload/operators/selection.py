@@ -15,11 +15,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(f"`{column}`") == F.lit(value))
 
 
-def filter_in(df: DataFrame, column: str, values) -> DataFrame:
-    """Rows whose ``column`` is one of ``values`` exactly."""
-    return df.where(F.col(f"`{column}`").isin(list(values)))
-
-
 def filter_above(df: DataFrame, column: str, threshold) -> DataFrame:
     """Rows whose ``column`` is strictly greater than ``threshold``; nulls are excluded."""
     return df.where(F.col(f"`{column}`") > F.lit(threshold))

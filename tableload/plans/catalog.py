@@ -78,14 +78,6 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(table)}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    raise ValueError(f"table {table} has no location")
-
-
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """Columns of ``table``: position (1-based), name, type and whether it is a partition column."""
     cols = spark.catalog.listColumns(table)
@@ -109,6 +101,14 @@ def add_partitions(spark: SparkSession, table: str, column: str, values, batch:
         )
 
 
+def empty_partitions(spark: SparkSession, table: str, column: str, schema: T.StructType, values) -> None:
+    """Remove all rows of the partitions ``column=value``; ``schema`` holds the other columns."""
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_ident(f.name)}" for f in schema.fields)
+    for value in values:
+        partition = f"{quote_ident(column)} = {_string_literal(value)}"
+        spark.sql(f"INSERT OVERWRITE TABLE {quote_ident(table)} PARTITION ({partition}) SELECT {nothing} WHERE false")
+
+
 def recover_partitions(spark: SparkSession, table: str) -> None:
     """Discover every partition folder under the table's location and register the missing ones."""
     spark.catalog.recoverPartitions(table)

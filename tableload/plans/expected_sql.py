@@ -164,10 +164,11 @@ COMPLETE_ROWS_PER_CARRIER_SQL = (
     f"WITH {COMPLETE_FLIGHTS_CTE} SELECT carrier AS p_carrier, count(*) AS rows FROM complete GROUP BY carrier"
 )
 
-ONE_FILE_PER_CARRIER_SQL = (
-    f"WITH {COMPLETE_FLIGHTS_CTE} SELECT carrier AS p_carrier, count(*) AS rows, CAST(1 AS BIGINT) AS files "
-    "FROM complete GROUP BY carrier"
-)
+DELAYS_BY_ORIGIN_SQL = f"""
+WITH {COMPLETE_FLIGHTS_CTE}
+SELECT carrier AS p_carrier, origin, count(*) AS flights, count(*) FILTER (depdelay > 40) AS late,
+       avg(depdelay) AS mean_depdelay, max(depdelay) AS max_depdelay
+FROM complete GROUP BY carrier, origin"""
 
 DL_DAY1_OVERWRITE_SQL = f"""
 WITH {COMPLETE_FLIGHTS_CTE}

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tableload import workspace
 from tableload.functions.avsc import read_schema_text, spec_from_avsc
 from tableload.functions.records import missing_field_counts, require_fields, to_stored, typed_bind
-from tableload.operators.grouping import count_and_max, count_by, group_apply, group_collect
+from tableload.operators.grouping import count_and_max, count_by, group_apply, record_chunks
 from tableload.operators.ordering import top_k, with_positions
 from tableload.operators.selection import filter_above, filter_equals, select_columns
 from tableload.plans import catalog
 from tableload.plans.loads import LoadTable, define_table, load_feed_rows, load_rows, split_complete
+from tableload.plans.rewrites import compact_table
 from tableload.schemas import FLIGHT, FLIGHT_FEED_SCHEMA
 from tableload.sources.feed import FAILED_FIELD, corrupt_lines, parse_feed, scan_lines, validation_report
 from tableload.sources.parquet_tables import (
@@ -156,10 +157,9 @@ def route_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_columns(flights(spark, tables_dir), "dest", "origin", "carrier")
 
 
-def carrier_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per carrier: row count and every record, sorted (bounded groups only)."""
-    df = flights(spark, tables_dir)
-    return group_collect(df, "carrier", FLIGHT.feed_names)
+def carrier_record_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight record, gathered per carrier in chunks of at most 1000."""
+    return record_chunks(flights(spark, tables_dir), "carrier", FLIGHT.feed_names)
 
 
 def carrier_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def carrier_count_and_max_delay(spark: SparkSession, tables_dir: str) -> DataFra
     """A function run over each carrier's rows on the workers: row count and largest delay."""
     partial, partial_schema, merge, result_schema = count_and_max("depdelay")
     df = flights(spark, tables_dir)
-    return group_apply(df, "carrier", partial, partial_schema, merge, result_schema)
+    return group_apply(df, "carrier", ["depdelay"], partial, partial_schema, merge, result_schema)
 
 
 def delayed_flights_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,12 +242,6 @@ def partitioned_write_file_limit(spark: SparkSession, tables_dir: str) -> DataFr
     return file_layout(read_partitioned(spark, path, spec.table_schema), "p_carrier")
 
 
-def partitioned_write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per carrier folder: rows and files, written in the one-file-per-partition layout."""
-    spec, path, _ = _write_flight_folder(spark, tables_dir, layout="single_file")
-    return file_layout(read_partitioned(spark, path, spec.table_schema), "p_carrier").select("p_carrier", "rows", "files")
-
-
 # ------------------------------------------------------------------ tables
 
 
@@ -323,6 +317,35 @@ def partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.partition_statistics(spark, table.name, "p_carrier")
 
 
+def compacted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One append per day of the week, then compaction to at most 20000 rows per file; the files per carrier."""
+    max_rows = 20_000
+    table = new_flight_table(spark, tables_dir)
+    complete = stored_complete(spark, tables_dir)
+    for (day,) in complete.select("dofW").distinct().orderBy("dofW").collect():
+        load_rows(spark, table, complete.where(F.col("dofW") == day), mode="append", analyze=False)
+    compact_table(spark, table, workspace.new_folder(spark, "compaction"), max_rows)
+    stored = read_partitioned(spark, table.location, table.spec.table_schema)
+    return file_layout(stored, "p_carrier", small_rows=max_rows // 2)
+
+
+def reopened_table_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delays per carrier and origin, read by a new session that knows only the loaded table's folder."""
+    table = new_flight_table(spark, tables_dir)
+    load_feed_rows(spark, table, flights(spark, tables_dir))
+    return delays_by_origin(read_partitioned(spark.newSession(), table.location, FLIGHT.table_schema))
+
+
+def delays_by_origin(stored: DataFrame) -> DataFrame:
+    """Per carrier and origin: flights, those over 40 minutes late, mean and largest departure delay."""
+    return stored.groupBy("p_carrier", "origin").agg(
+        F.count("*").alias("flights"),
+        F.count_if(F.col("depdelay") > 40).alias("late"),
+        F.avg("depdelay").alias("mean_depdelay"),
+        F.max("depdelay").alias("max_depdelay"),
+    )
+
+
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded flight table read through the catalog for carriers DL and UA only."""
     table = new_flight_table(spark, tables_dir)

@@ -4,58 +4,63 @@ A feed is a set of files of JSON objects, one per line.  Two entry shapes are
 supported:
 
 * files at a location (local, HDFS, object store): :func:`read_feed_lines`
-  gives one row per line with the file's name;
+  gives one row per line with the file's path below that location;
 * a table of lines that already carries ``file_name``, ``line_no``, ``line``.
 
 Both are parsed by :func:`parse_feed` with the declared schema, never an
 inferred one (see :mod:`tableload.functions.json_fields` for the typing rules).
-Parsing is the costly step, so an input that arrives in fewer partitions than
-the cluster has cores (a few small files packed into one split) is spread
-first; a large input is parsed where it lies.
+Lines are parsed where they are read; the session's file-split settings decide
+how many tasks share the work.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableload.functions.json_fields import LINE_FIELD, first_failing_field, parse_object
 from tableload.schemas import RecordSpec
-from tableload.workspace import spread
+from tableload.sources.files import relative_file_path
 
 PARSED = "_parsed"
 FAILED_FIELD = "field"
+POSITION = "position"
 
 
-def read_json(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
-    """Spark's own JSON-lines reader with a declared schema (no inference, permissive)."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(uri)
-
-
-def read_feed_lines(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:
+def read_feed_lines(
+    spark: SparkSession,
+    uri: str,
+    glob: str | None = None,
+    skip_blank: bool = False,
+    positions: bool = False,
+) -> DataFrame:
     """Lines of every file under ``uri`` as ``file_name``, ``line``.
 
-    Files are read as text and split on line breaks (a final line break ends
-    the last line, it does not start an empty one).  A blank line is kept: it
-    is not a JSON object, so it makes its file invalid, exactly as it would in
-    a table of lines.  ``glob`` optionally filters file names.
+    ``file_name`` is the path below ``uri``, so files of the same name in
+    different folders stay apart.  Lines end with a line feed, or a carriage
+    return and a line feed; a final one ends the last line and does not start
+    an empty one.  A blank line is not a JSON object and makes its file invalid
+    unless ``skip_blank`` is set.  ``positions`` adds a column that orders the
+    lines of a file.  ``glob`` optionally filters file names.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(uri)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    lines = reader.text(uri).select(
+        relative_file_path(F.col("_metadata.file_path"), uri).alias("file_name"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+        *([place.alias(POSITION)] if positions else []),
+    )
+    return lines.where(F.trim("line", F.lit(" \t")) != "") if skip_blank else lines
 
 
-def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line", spread_input: bool = True) -> DataFrame:
+def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> DataFrame:
     """Add the typed feed fields and ``field``, the first failing field (null when valid).
 
     Other columns of ``lines`` are kept in front.  The raw line is dropped.
-    ``spread_input``: spread lines read as few splits (pass false for the
-    output of a shuffle).
     """
-    parsed = (spread(lines) if spread_input else lines).withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
+    parsed = lines.withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
     keep = [F.col(f"`{c}`") for c in lines.columns if c != line_col]
     return parsed.select(
         *keep,
@@ -64,21 +69,20 @@ def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line", sprea
     )
 
 
-def scan_lines(lines: DataFrame, spec: RecordSpec, spread_input: bool = True) -> DataFrame:
+def scan_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """One typed row per line: the key columns of ``lines`` and the declared fields."""
-    parsed = (spread(lines) if spread_input else lines).withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
+    parsed = lines.withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
     keep = [F.col(f"`{c}`") for c in lines.columns if c != "line"]
     return parsed.select(*keep, *[F.col(f"{PARSED}.`{n}`").alias(n) for n in spec.feed_names])
 
 
-def corrupt_lines(lines: DataFrame, spec: RecordSpec, spread_input: bool = True) -> DataFrame:
+def corrupt_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """Lines that are not one complete JSON object, with their text unchanged."""
-    is_object = parse_object(F.col("line"), spec.feed_schema).getField(LINE_FIELD)
-    return (spread(lines) if spread_input else lines).where(~is_object)
+    return lines.where(~parse_object(F.col("line"), spec.feed_schema).getField(LINE_FIELD))
 
 
-def validation_report(lines: DataFrame, spec: RecordSpec, spread_input: bool = True) -> DataFrame:
+def validation_report(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """One row per invalid line: its key columns and the first failing field."""
-    parsed = parse_feed(lines, spec, spread_input=spread_input)
+    parsed = parse_feed(lines, spec)
     keep = [c for c in lines.columns if c != "line"]
     return parsed.where(F.col(FAILED_FIELD).isNotNull()).select(*keep, FAILED_FIELD)

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableload.workspace import spread
+from tableload.sources.storage import Folder
 
 
 def _path_part(uri: str) -> str:
@@ -46,8 +46,11 @@ def _relative(path: Column, base: str) -> Column:
     return F.substring(path, F.instr(path, _path_part(base) + "/") + F.length(marker), F.lit(1 << 30))
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def relative_file_path(address: Column, base: str) -> Column:
+    """The path below ``base`` of a file's encoded address; its name where ``base`` is the file itself or a pattern."""
+    decoded = F.try_url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    below = F.instr(decoded, _path_part(base) + "/") > 0
+    return F.when(below, _relative(decoded, base)).otherwise(F.substring_index(decoded, "/", -1))
 
 
 def _visible(rel: Column) -> Column:
@@ -94,32 +97,57 @@ def filesystem_for(uri: str):
     return filesystem, path.rstrip("/")
 
 
-def read_all_files(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+def worker_address(spark: SparkSession, base: str) -> str:
+    """The full address of ``base`` as Spark resolves it; fails here if the workers could not write or list it."""
+    address = Folder(spark, base).address
+    try:
+        filesystem_for(address)
+    except Exception as error:
+        raise ValueError(f"single files cannot be handled on the workers at {address}: {error}") from error
+    return address
+
+
+def read_all_files(spark: SparkSession, base: str, files_per_task: int = 500, max_bytes: int = 32 << 20) -> DataFrame:
     """Every file under ``base``, hidden and empty ones included: relative ``path`` and ``content``.
 
-    The driver lists names only; executors read the bytes.
+    A worker lists the names folder by folder; all of them read the bytes, in
+    batches that end once they hold ``max_bytes``.
     """
     from pyarrow import fs as pafs
 
-    filesystem, root = filesystem_for(base)
-    infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
-    names = sorted(posixpath.relpath(i.path, root) for i in infos if i.type == pafs.FileType.File)
-    listing = spark.createDataFrame([(n,) for n in names], "path string")
-    if partitions or names:
-        listing = listing.repartition(partitions or max(1, min(len(names), spark.sparkContext.defaultParallelism)))
+    address = worker_address(spark, base)
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fsys, top = filesystem_for(address)
+        for batch in batches:
+            folders = [top] * batch.num_rows
+            while folders:
+                infos = fsys.get_file_info(pafs.FileSelector(folders.pop(), allow_not_found=True))
+                folders.extend(i.path for i in infos if i.type == pafs.FileType.Directory)
+                found = [posixpath.relpath(i.path, top) for i in infos if i.type == pafs.FileType.File]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["path"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fsys, top = filesystem_for(base)
+        fsys, top = filesystem_for(address)
         for batch in batches:
-            paths = batch.column(0).to_pylist()
-            contents = []
-            for p in paths:
-                with fsys.open_input_stream(f"{top}/{p}", compression=None) as stream:
+            paths, contents, size = [], [], 0
+            for name in batch.column(0).to_pylist():
+                with fsys.open_input_stream(f"{top}/{name}", compression=None) as stream:
                     contents.append(stream.read())
-            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())],
-                                             names=["path", "content"])
+                paths.append(name)
+                size += len(contents[-1])
+                if size >= max_bytes:
+                    yield _files_batch(paths, contents)
+                    paths, contents, size = [], [], 0
+            yield _files_batch(paths, contents)
+
+    listing = spark.range(1).mapInArrow(names, "path string")
+    tasks = -(-listing.count() // files_per_task) or 1
+    return listing.repartition(tasks, "path").mapInArrow(read, "path string, content binary")
 
-    return listing.mapInArrow(read, "path string, content binary")
+
+def _files_batch(paths: list[str], contents: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())], names=["path", "content"])
 
 
 # ------------------------------------------------------------------ export
@@ -129,12 +157,17 @@ class BadExportPath(ValueError):
     """An export path that is absolute, climbs out of the base, or repeats."""
 
 
+def _normal_path(path: Column) -> Column:
+    """The path without empty and ``.`` parts, so that two spellings of one file compare equal."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda part: ~part.isin("", ".")), "/")
+
+
 def path_problems(df: DataFrame, path_col: str = "path") -> DataFrame:
     """Paths that cannot be exported: ``path``, ``problem`` (absolute, parent part, repeated, empty)."""
     p = F.col(f"`{path_col}`")
-    per_path = df.groupBy(p.alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    per_path = df.groupBy(_normal_path(p).alias("normal")).agg(F.count(F.lit(1)).alias("n"), F.min(p).alias("path"))
     problem = (
-        F.when(F.col("path").isNull() | (F.col("path") == ""), F.lit("empty"))
+        F.when(F.col("normal").isNull() | (F.col("normal") == ""), F.lit("empty"))
         .when(F.col("path").startswith("/") | F.col("path").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit("absolute"))
         .when(F.array_contains(F.split(F.col("path"), "/"), ".."), F.lit("parent part"))
         .when(F.col("n") > 1, F.lit("repeated"))
@@ -142,50 +175,37 @@ def path_problems(df: DataFrame, path_col: str = "path") -> DataFrame:
     return per_path.select("path", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def export_files(
-    df: DataFrame, base: str, path_col: str = "path", content_col: str = "content", spread_input: bool = True
-) -> int:
-    """Write each row's bytes to ``<base>/<path>`` (folders created, files replaced); return the file count.
-
-    ``spread_input`` spreads an input read as few splits over the cluster;
-    pass false when ``df`` is already the output of a shuffle.
-    """
+def export_files(df: DataFrame, base: str, path_col: str = "path", content_col: str = "content") -> int:
+    """Write each row's bytes to ``<base>/<path>`` (folders created, files replaced); return the file count."""
+    spark = df.sparkSession
+    address = worker_address(spark, base)
     bad = path_problems(df, path_col).limit(5).collect()
     if bad:
         shown = ", ".join(f"{r.path!r} ({r.problem})" for r in bad)
         raise BadExportPath(f"cannot export: {shown}")
-    filesystem, root = filesystem_for(base)
-    staging = f"{root.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    filesystem.create_dir(root, recursive=True)
-    filesystem.create_dir(staging, recursive=True)
-    base_uri = base
+    staging = Folder(spark, f"{address}.staging-{uuid.uuid4().hex}")
+    Folder(spark, address).create()
+    staging.create()
+    staged = staging.address
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fsys, top = filesystem_for(base_uri)
-        stage = f"{top.rstrip('/')}.staging-{staging.rsplit('.staging-', 1)[1]}"
+        fsys, top = filesystem_for(address)
+        _, stage = filesystem_for(staged)
         for batch in batches:
-            paths = batch.column(0).to_pylist()
-            contents = batch.column(1).to_pylist()
-            written = 0
-            for rel, data in zip(paths, contents):
-                target = f"{top}/{rel}"
-                tmp = f"{stage}/{uuid.uuid4().hex}"
-                with fsys.open_output_stream(tmp, compression=None) as out:
-                    out.write(data or b"")
-                parent = posixpath.dirname(target)
-                if parent:
-                    fsys.create_dir(parent, recursive=True)
-                fsys.move(tmp, target)
-                written += 1
-            yield pa.RecordBatch.from_arrays([pa.array([written], pa.int64())], names=["files"])
+            for path, content in zip(*batch.columns):
+                target = f"{top}/{path.as_py()}"
+                unfinished = f"{stage}/{uuid.uuid4().hex}"
+                with fsys.open_output_stream(unfinished, compression=None) as out:
+                    out.write(content.as_buffer() or b"")
+                fsys.create_dir(posixpath.dirname(target), recursive=True)
+                fsys.move(unfinished, target)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["files"])
 
     source = df.select(F.col(f"`{path_col}`").alias("path"), F.col(f"`{content_col}`").cast("binary").alias("content"))
-    if spread_input:
-        source = spread(source)
     try:
         total = source.mapInArrow(write, "files long").agg(F.sum("files")).collect()[0][0]
     finally:
-        filesystem.delete_dir(staging)
+        staging.delete()
     return int(total or 0)
 
 

@@ -12,9 +12,6 @@ Layouts for a partitioned write:
 * ``"balanced"`` (default): rows are redistributed with a ``rebalance`` hint on
   the partition column, so Spark's adaptive execution splits a large key over
   several tasks and files while small keys share tasks.
-* ``"single_file"``: every key's rows go to one task and one file, however
-  large.  This reproduces a one-file-per-partition layout; it cannot split a
-  hot key and is meant for modest partitions.
 * ``"as_is"``: no redistribution; each task writes one file per key it holds.
 """
 
@@ -25,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-LAYOUTS = ("balanced", "single_file", "as_is")
+LAYOUTS = ("balanced", "as_is")
 
 
 def with_partition_column(df: DataFrame, partition_column: str, source_column: str) -> DataFrame:
@@ -41,8 +38,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", compres
 def _distribute(df: DataFrame, partition_column: str, layout: str) -> DataFrame:
     if layout == "balanced":
         return df.hint("rebalance", partition_column)
-    if layout == "single_file":
-        return df.repartition(F.col(f"`{partition_column}`"))
     if layout == "as_is":
         return df
     raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
@@ -75,7 +70,7 @@ def write_partitioned(
         data.write.mode(mode)
         .option("compression", compression)
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", 0 if layout == "single_file" else (max_records_per_file or 0))
+        .option("maxRecordsPerFile", max_records_per_file or 0)
         .partitionBy(partition_column)
     )
     writer.parquet(path)
@@ -89,8 +84,11 @@ def read_partitioned(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def file_layout(df_read: DataFrame, partition_column: str) -> DataFrame:
-    """Per partition: stored rows, number of data files and the largest file's row count."""
+def file_layout(df_read: DataFrame, partition_column: str, small_rows: int | None = None) -> DataFrame:
+    """Per partition: stored rows, number of data files and the largest file's row count.
+
+    With ``small_rows`` also how many files hold fewer rows than that.
+    """
     per_file = df_read.groupBy(F.col(f"`{partition_column}`"), F.col("_metadata.file_path").alias("file")).agg(
         F.count(F.lit(1)).alias("file_rows")
     )
@@ -98,4 +96,5 @@ def file_layout(df_read: DataFrame, partition_column: str) -> DataFrame:
         F.sum("file_rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("files"),
         F.max("file_rows").cast("bigint").alias("max_file_rows"),
+        *([F.count_if(F.col("file_rows") < small_rows).alias("small_files")] if small_rows else []),
     )

@@ -3,10 +3,10 @@
 The bus is read as a Structured Streaming source of ``(datum_id, schema_name,
 payload)`` rows (Parquet files landing in a folder here; any streaming source
 with those columns works).  Each micro-batch decodes the datums of one schema
-and writes two outputs under the batch id: decoded records and a quarantine
-of undecodable datums.  Both writes replace that batch id's folder, and
-Spark's offset log replays an unfinished batch with the same input, so after
-any number of restarts every datum appears exactly once.
+and writes two outputs under the stream's and the batch's id: decoded records,
+and a quarantine of undecodable datums with their bytes.  Both writes replace
+that batch's folder only, and Spark's offset log replays an unfinished batch with
+the same input, so after any number of restarts every datum appears exactly once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableload.functions.avro import PROBLEM, AvroRecord, decode_column
+from tableload.streaming.progress import stream_id
 
+RAW = "_raw"
 BUS_SCHEMA = T.StructType(
     [
         T.StructField("datum_id", T.LongType()),
@@ -30,23 +32,26 @@ BUS_SCHEMA = T.StructType(
 class DecodeBatchWriter:
     """The ``foreachBatch`` function: decode, then replace this batch's output and quarantine folders."""
 
-    def __init__(self, record: AvroRecord, schema_name: str, output_dir: str, quarantine_dir: str, renames=None):
+    def __init__(self, record: AvroRecord, schema_name: str, output_dir: str, quarantine_dir: str, checkpoint_dir: str, renames=None):
         self.record = record
         self.schema_name = schema_name
         self.output_dir = output_dir.rstrip("/")
         self.quarantine_dir = quarantine_dir.rstrip("/")
+        self.checkpoint_dir = checkpoint_dir
         self.renames = renames or {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("schema_name") == F.lit(self.schema_name))
-        decoded = decode_column(rows, self.record, keep=["datum_id"], renames=self.renames).persist()
+        folder = f"stream={stream_id(batch.sparkSession, self.checkpoint_dir)}/batch={batch_id}"
+        copied = rows.select("datum_id", F.col("payload").alias(RAW), "payload")
+        decoded = decode_column(copied, self.record, keep=["datum_id", RAW], renames=self.renames).persist()
         try:
             names = [self.renames.get(f.name, f.name) for f in self.record.fields]
             decoded.where(F.col(PROBLEM).isNull()).select("datum_id", *names).write.mode("overwrite").parquet(
-                f"{self.output_dir}/batch={batch_id}"
+                f"{self.output_dir}/{folder}"
             )
-            decoded.where(F.col(PROBLEM).isNotNull()).select("datum_id", PROBLEM).write.mode("overwrite").parquet(
-                f"{self.quarantine_dir}/batch={batch_id}"
+            decoded.where(F.col(PROBLEM).isNotNull()).select("datum_id", F.col(RAW).alias("payload"), PROBLEM).write.mode("overwrite").parquet(
+                f"{self.quarantine_dir}/{folder}"
             )
         finally:
             decoded.unpersist()
@@ -66,7 +71,7 @@ def start_decode_stream(
 ) -> StreamingQuery:
     """Start decoding datums landing under ``bus_dir``; resume from ``checkpoint_dir`` on restart."""
     bus = spark.readStream.schema(BUS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(bus_dir)
-    writer = DecodeBatchWriter(record, schema_name, output_dir, quarantine_dir, renames)
+    writer = DecodeBatchWriter(record, schema_name, output_dir, quarantine_dir, checkpoint_dir, renames)
     query = bus.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     if available_now:
         query = query.trigger(availableNow=True)
@@ -80,6 +85,6 @@ def read_decoded(spark: SparkSession, output_dir: str, record: AvroRecord, renam
     schema = T.StructType(
         [T.StructField("datum_id", T.LongType())]
         + [T.StructField(renames.get(f.name, f.name), f.spark_type) for f in record.fields]
-        + [T.StructField("batch", T.LongType())]
+        + [T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType())]
     )
     return spark.read.schema(schema).parquet(output_dir).select("datum_id", *names)

@@ -12,8 +12,9 @@ unfinished batch with exactly the same files.  Each micro-batch is handled in
    hash-distributed into a number of tasks fixed by the batch's size, so a
    replay produces the same files;
 3. each staged file is renamed into its ``<partition>=<value>`` folder under a
-   name derived from the batch id and task number, replacing any copy a
-   previous attempt left, so a replayed batch neither loses nor doubles rows;
+   name made of the stream's id, the batch id and the task number, replacing
+   any copy a previous attempt left.  A replayed batch neither loses nor doubles
+   rows, and streams with checkpoints of their own never touch each other's files;
 4. new partitions are registered (idempotently), and analysed when asked
    (statistics after every micro-batch cost one job per touched partition;
    :func:`tableload.plans.catalog.analyze_partitions` can run them on a
@@ -35,8 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tableload.functions.records import require_fields, to_stored
 from tableload.plans.loads import LoadTable, publish_partitions
 from tableload.sources.feed import FAILED_FIELD, parse_feed
-from tableload.sources.files import filesystem_for
+from tableload.sources.files import relative_file_path
 from tableload.sources.parquet_tables import with_partition_column
+from tableload.sources.storage import Folder
+from tableload.streaming.progress import stream_id
 
 _PART = re.compile(r"^part-(\d+)-.*?\.(c\d+)(\..*)?$")
 
@@ -45,10 +48,12 @@ def feed_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     """Streaming lines (``file_name``, ``line``) of files arriving under ``source_dir``."""
     lines = (
         spark.readStream.format("text")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(source_dir)
     )
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    path = relative_file_path(F.col("_metadata.file_path"), source_dir)
+    return lines.select(path.alias("file_name"), F.regexp_replace("value", "\r$", "").alias("line"))
 
 
 class FeedBatchWriter:
@@ -57,29 +62,31 @@ class FeedBatchWriter:
     A micro-batch holds at most ``maxFilesPerTrigger`` files, so its per-file
     status (one small row per file) is brought to the driver: it decides which
     files load, whether a rejection report is written, and how many write
-    tasks the batch needs (one per ``rows_per_task`` valid rows, at most
-    ``max_write_tasks``).  All three depend only on the batch's input, so a
-    replayed batch makes the same decisions and the same files.
+    tasks the batch needs (one per ``rows_per_task`` valid rows).  All three
+    depend only on the batch's input, so a replayed batch makes the same
+    decisions and the same files.  ``stream`` is the id in the files' names; by
+    default the one that Spark keeps in ``checkpoint_dir``.
     """
 
     def __init__(
         self,
         table: LoadTable,
-        staging_dir: str,
+        checkpoint_dir: str,
         rejected_dir: str,
-        max_write_tasks: int = 64,
         rows_per_task: int = 500_000,
         analyze: bool = False,
+        stream: str | None = None,
     ):
         self.table = table
         self.analyze = analyze
-        self.staging_dir = staging_dir.rstrip("/")
+        self.checkpoint_dir = checkpoint_dir.rstrip("/")
         self.rejected_dir = rejected_dir.rstrip("/")
-        self.max_write_tasks = max_write_tasks
         self.rows_per_task = rows_per_task
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self.stream = self.stream or stream_id(spark, self.checkpoint_dir)
         spec = self.table.spec
         pcol = spec.partition_column
         parsed = parse_feed(batch, spec).persist()
@@ -89,21 +96,21 @@ class FeedBatchWriter:
                 F.count(F.col(FAILED_FIELD)).alias("bad_lines"),
                 F.array_sort(F.collect_set(F.col(FAILED_FIELD))).alias("failed_fields"),
             ).collect()
-            rejected = [(r.file_name, r.failed_fields, batch_id) for r in status if r.bad_lines > 0]
+            rejected = [(r.file_name, r.failed_fields) for r in status if r.bad_lines > 0]
             if rejected:
                 spark.createDataFrame(
-                    rejected, "file_name string, failed_fields array<string>, batch_id bigint"
-                ).write.mode("overwrite").parquet(f"{self.rejected_dir}/batch={batch_id}")
+                    rejected, "file_name string, failed_fields array<string>"
+                ).write.mode("overwrite").parquet(f"{self.rejected_dir}/stream={self.stream}/batch={batch_id}")
             valid_files = sorted(r.file_name for r in status if r.bad_lines == 0)
             valid_rows = sum(r.lines for r in status if r.bad_lines == 0)
             if not valid_files:
                 return
-            tasks = max(1, min(self.max_write_tasks, -(-valid_rows // self.rows_per_task)))
+            tasks = -(-valid_rows // self.rows_per_task)
             records = parsed.where(F.col(FAILED_FIELD).isNull() & F.col("file_name").isin(valid_files))
             stored = require_fields(to_stored(records, spec), spec, stored=True)
             data = with_partition_column(stored, pcol, spec.stored_name(spec.partition_source))
             salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data.columns]), F.lit(tasks))
-            staged = f"{self.staging_dir}/batch-{batch_id}-{uuid.uuid4().hex}"
+            staged = f"{self.checkpoint_dir}/staging/batch-{batch_id}-{uuid.uuid4().hex}"
             (
                 data.repartition(tasks, F.col(pcol), salt)
                 .write.option("compression", "snappy")
@@ -112,35 +119,24 @@ class FeedBatchWriter:
             )
         finally:
             parsed.unpersist()
-        keys = self._publish_files(staged, batch_id)
+        folder = Folder(spark, staged)
+        keys = self._publish_files(folder, Folder(spark, self.table.location), batch_id)
         if keys:
             publish_partitions(spark, self.table, keys, analyze=self.analyze)
-        fs, root = filesystem_for(staged)
-        fs.delete_dir(root)
-
-    def _publish_files(self, staged: str, batch_id: int) -> list[str]:
-        from pyarrow import fs as pafs
-
-        fs, root = filesystem_for(staged)
-        _, table_root = filesystem_for(self.table.location)
-        keys = []
-        infos = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
-        for info in infos:
-            if info.type != pafs.FileType.File:
-                continue
-            rel = posixpath.relpath(info.path, root)
-            folder, name = posixpath.split(rel)
+        folder.delete()
+
+    def _publish_files(self, staged: Folder, table: Folder, batch_id: int) -> list[str]:
+        keys = set()
+        for path in list(staged.files()):
+            folder, name = posixpath.split(path)
             match = _PART.match(name)
             if not folder or not match:
                 continue
             task, chunk, suffix = match.group(1), match.group(2), match.group(3) or ""
-            target_dir = f"{table_root}/{folder}"
-            fs.create_dir(target_dir, recursive=True)
-            fs.move(info.path, f"{target_dir}/batch-{batch_id:012d}-part-{task}-{chunk}{suffix}")
-            key = unquote(folder.split("=", 1)[1])
-            if key not in keys:
-                keys.append(key)
-        return keys
+            table.create(folder)
+            staged.move_out(path, table, f"{folder}/stream-{self.stream}-{batch_id:012d}-{task}-{chunk}{suffix}")
+            keys.add(unquote(folder.split("=", 1)[1]))
+        return sorted(keys)
 
 
 def start_feed_stream(
@@ -161,7 +157,7 @@ def start_feed_stream(
     and stops; otherwise the query runs until stopped, polling every
     ``processing_time``.
     """
-    writer = FeedBatchWriter(table, f"{checkpoint_dir.rstrip('/')}/staging", rejected_dir, analyze=analyze)
+    writer = FeedBatchWriter(table, checkpoint_dir, rejected_dir, analyze=analyze)
     stream = feed_line_stream(spark, source_dir, max_files_per_trigger)
     query = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     if available_now:

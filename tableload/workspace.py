@@ -48,19 +48,3 @@ def unique_name(label: str) -> str:
     """A catalog-safe unique table name."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
-
-def spread(df, min_partitions: int | None = None):
-    """Give a costly stage at least one task per core.
-
-    Large inputs already arrive in many splits and are returned unchanged (no
-    shuffle).  Only an input with fewer partitions than the cluster's default
-    parallelism (a small file read as one split) is redistributed round-robin.
-
-    Meant for DataFrames read from files or tables with no shuffle upstream:
-    finding the partition count of a plan that shuffles would run that
-    shuffle.  Callers whose input is already distributed skip this step.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

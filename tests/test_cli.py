@@ -22,9 +22,17 @@ def test_ingest_then_reports(spark, scratch, capsys):
             }) + "\n")
     table = f"test_cli.{workspace.unique_name('flight')}"
     location = workspace.new_folder(spark, "cli")
-    assert main(["ingest", "--input", scratch, "--table", table, "--location", location]) == 0
-    assert "elapsed" in capsys.readouterr().out
+    for i in range(1100):  # made-up files that are not JSON, so that the report is long
+        with open(os.path.join(scratch, f"flights20170102_{i:05d}.json"), "w") as f:
+            f.write("no JSON")
+    report = workspace.new_folder(spark, "report")
+    assert main(["ingest", "--input", scratch, "--table", table, "--location", location, "--report", report]) == 0
+    printed = capsys.readouterr().out
+    assert "elapsed" in printed and "loaded\t1\t4" in printed and "rejected\t1100\t0" in printed
+    assert spark.read.parquet(report).where("status = 'rejected'").count() == 1100
     top = run(spark, parse_args(["top-delays", "--table", table]))
     assert [(r.pos, r.depdelay) for r in top.collect()] == [(1, 90.0), (2, 50.0), (3, 45.0)]
     origins = run(spark, parse_args(["origins", "--table", table, "--carrier", "DL"]))
     assert [(r.pos, r.origin, r["count"]) for r in origins.collect()] == [(1, "BOS", 1), (2, "ATL", 2)]
+    reopened = run(spark, parse_args(["origins", "--location", location, "--carrier", "DL"]))
+    assert reopened.collect() == origins.collect()

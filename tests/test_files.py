@@ -78,10 +78,21 @@ def test_export_overwrites_existing(spark, tree):
 
 @pytest.mark.parametrize(
     "paths",
-    [["/etc/passwd"], ["a/../../b"], ["dup/x", "dup/x"], ["file:/tmp/x"]],
+    [["/etc/passwd"], ["a/../../b"], ["dup/x", "dup/x"], ["file:/tmp/x"], ["a/b", "a//b"], ["a/b", "./a/b"], ["./"]],
 )
 def test_bad_paths_fail_before_writing(spark, scratch, paths):
     df = spark.createDataFrame([(p, b"x") for p in paths] + [("ok/file", b"y")], "path string, content binary")
     with pytest.raises(BadExportPath):
         export_files(df, scratch)
     assert not os.path.exists(os.path.join(scratch, "ok", "file"))
+
+
+def test_files_are_read_in_bounded_batches(spark, tree):
+    got = {r.path: bytes(r.content) for r in read_all_files(spark, tree, files_per_task=2, max_bytes=10).collect()}
+    assert got == dict(FILES)
+
+
+def test_unsupported_addresses_fail_before_writing(spark):
+    df = spark.createDataFrame([("a", b"x")], "path string, content binary")
+    with pytest.raises(Exception, match="nosuchscheme"):
+        export_files(df, "nosuchscheme://bucket/folder")

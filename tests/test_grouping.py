@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import types as T
 
-from tableload.operators.grouping import count_and_max, count_by, group_apply, group_collect
+from tableload.operators.grouping import count_and_max, count_by, group_apply, record_chunks
 from tableload.schemas import FLIGHT_FEED_SCHEMA
 
 
@@ -30,7 +30,7 @@ def test_count_by(spark):
 def test_group_apply_matches_brute_force(spark):
     df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA)
     partial, ps, merge, rs = count_and_max("depdelay")
-    got = {r.carrier: (r.rows, r.max_depdelay) for r in group_apply(df, "carrier", partial, ps, merge, rs, rows_per_group=13).collect()}
+    got = {r.carrier: (r.rows, r.max_depdelay) for r in group_apply(df, "carrier", ["depdelay"], partial, ps, merge, rs).collect()}
     expected = defaultdict(lambda: [0, None])
     for r in rows():
         e = expected[r[2]]
@@ -40,29 +40,29 @@ def test_group_apply_matches_brute_force(spark):
     assert got == {k: tuple(v) for k, v in expected.items()}
 
 
-def test_group_collect_sorted_records(spark):
-    df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA)
-    out = {r.carrier: r for r in group_collect(df, "carrier", FLIGHT_FEED_SCHEMA.fieldNames()).collect()}
-    by_key = defaultdict(list)
-    for r in rows():
-        by_key[r[2]].append(r)
-
-    def key(rec):
-        return tuple((v is not None, v) for v in rec)
+def test_record_chunks_are_bounded(spark):
+    df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA).repartition(3)
+    chunks = record_chunks(df, "carrier", FLIGHT_FEED_SCHEMA.fieldNames(), max_rows=20).collect()
+    assert Counter(tuple(x) for r in chunks for x in r.records) == Counter(rows())
+    for r in chunks:
+        assert 0 < len(r.records) <= 20
+        assert [tuple(x) for x in r.records] == sorted(map(tuple, r.records), key=lambda rec: tuple((v is not None, v) for v in rec))
 
-    for carrier, recs in by_key.items():
-        got = out[carrier]
-        assert got.n == len(recs)
-        assert [tuple(x) for x in got.records] == sorted(recs, key=key)
-    assert isinstance(df.schema["carrier"].dataType, T.StringType)
 
+def test_group_apply_shuffles_only_what_it_needs(spark, scratch):
+    spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA).write.parquet(scratch)
+    partial, ps, merge, rs = count_and_max("depdelay")
+    df = group_apply(spark.read.parquet(scratch), "carrier", ["depdelay"], partial, ps, merge, rs)
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "ReadSchema: struct<carrier:string,depdelay:double>" in text
+    plan = text[: text.index("(1)", text.index("(1)") + 3)]
+    assert plan.count("Exchange") == 2  # the rows, then one row per piece
 
-def test_group_apply_splits_only_large_keys(spark):
-    import math
 
+def test_group_apply_splits_a_hot_key(spark):
     import pyarrow as pa
 
-    df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA)
+    df = spark.createDataFrame(rows(), FLIGHT_FEED_SCHEMA).repartition(4)
     partial_schema = T.StructType([T.StructField("rows", T.LongType())])
     result_schema = T.StructType([T.StructField("rows", T.LongType()), T.StructField("parts", T.LongType())])
 
@@ -75,11 +75,7 @@ def test_group_apply_splits_only_large_keys(spark):
             [pa.array([sum(rows_col)], pa.int64()), pa.array([len(rows_col)], pa.int64())], names=["rows", "parts"]
         )
 
-    out = {r.carrier: (r.rows, r.parts) for r in group_apply(df, "carrier", partial, partial_schema, merge, result_schema, rows_per_group=20).collect()}
-    sizes = Counter(r[2] for r in rows())
-    for carrier, n in sizes.items():
-        total, parts = out[carrier]
-        assert total == n
-        assert parts <= math.ceil(n / 20)
-    assert out["WN"][1] > 1
-    assert all(out[c][1] == 1 for c, n in sizes.items() if n <= 20)
+    applied = group_apply(df, "carrier", ["dest"], partial, partial_schema, merge, result_schema)
+    out = {r.carrier: (r.rows, r.parts) for r in applied.collect()}
+    assert {c: n for c, (n, _) in out.items()} == dict(Counter(r[2] for r in rows()))
+    assert out["WN"][1] == 4

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tableload.schemas import FLIGHT
+from pyspark.sql import functions as F
+
+from tableload.functions.json_fields import LINE_FIELD, parse_object
+from tableload.schemas import FLIGHT, FLIGHT_FEED_SCHEMA
 from tableload.sources.feed import corrupt_lines, scan_lines, validation_report
 
 # Made-up feed lines for this test, including deliberately broken ones.
@@ -117,3 +120,35 @@ def test_mixed_and_variant_reads_agree(spark):
         out[mixed] = {r.i: (tuple(r.p), r.field) for r in rows}
     for i, line in enumerate(EDGE_LINES):
         assert out[True][i] == out[False][i], line
+
+
+# Made-up lines, most of them deliberately corrupted, and whether each is exactly one JSON object.
+ONE_OBJECT = [
+    ('{"_id": "x"}', True),
+    ('{"_id": "x"}\t\r', True),
+    (' \t{"_id": "x"} ', True),
+    ('{"_id": "it\'s [{ }] \\" fine"}', True),
+    ("{}", True),
+    ('{"_id": "x"} {"_id": "y"}', False),
+    ('{"_id": "x"},{"_id": "y"}', False),
+    ('{"_id": "x"}}', False),
+    ('{"_id": "x"} junk}', False),
+    ("{'_id': 'x'}", False),
+    ('{"_id": "x", "extra": NaN}', False),
+    ('{"_id": "x"}] [', False),
+    ('{"_id": "x"},0] [', False),
+    ('{"_id": "x', False),
+    ('{"_id": "a\tb"}', False),
+    ('[{"_id": "x"}]', False),
+    ("", False),
+    (None, False),
+]
+
+
+@pytest.mark.parametrize("mixed", [True, False])
+def test_exactly_one_object(spark, mixed):
+    df = spark.createDataFrame(list(enumerate(text for text, _ in ONE_OBJECT)), "n int, line string")
+    parsed = df.select("n", parse_object(F.col("line"), FLIGHT_FEED_SCHEMA, mixed=mixed).alias("p")).orderBy("n")
+    for row, (text, expected) in zip(parsed.collect(), ONE_OBJECT):
+        assert row.p[LINE_FIELD] == expected, text
+        assert expected or all(v is None for v in row.p[:-1]), text

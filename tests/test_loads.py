@@ -116,10 +116,6 @@ def test_add_partitions_is_idempotent_and_recover_finds_the_rest(spark):
 def test_layouts(spark):
     rows = to_stored(flight_rows(spark, ["DL", "UA"], per_key=50), FLIGHT).repartition(5)
     data = with_partition_column(rows, "p_carrier", "carrier")
-    one = workspace.new_folder(spark, "single")
-    write_partitioned(data, one, "p_carrier", layout="single_file")
-    layout = {r.p_carrier: (r.rows, r.files) for r in file_layout(read_partitioned(spark, one, FLIGHT.table_schema), "p_carrier").collect()}
-    assert layout == {"DL": (50, 1), "UA": (50, 1)}
     capped = workspace.new_folder(spark, "capped")
     write_partitioned(data, capped, "p_carrier", max_records_per_file=20)
     for r in file_layout(read_partitioned(spark, capped, FLIGHT.table_schema), "p_carrier").collect():

@@ -6,7 +6,6 @@ import os
 
 from tableload.functions.avsc import schema_columns, schema_problems, spec_from_avsc
 from tableload.schemas import FLIGHT_FEED_SCHEMA
-from tableload.sources.feed import read_json
 
 # Made-up schema documents for this test, two of them deliberately unusable.
 DOCS = [
@@ -43,16 +42,3 @@ def test_unusable_documents_are_reported(spark):
 def test_spec_from_document_renames():
     spec = spec_from_avsc(DOCS[0][1], renames={"id": "a"})
     assert spec.feed_names == ["id", "n"] and spec.stored_names == ["a", "n"]
-
-
-def test_spark_json_reader_uses_the_declared_schema(spark, scratch):
-    os.makedirs(scratch)
-    # A made-up feed file: an int in a double field, an extra key, and a line that is not JSON.
-    with open(os.path.join(scratch, "f.json"), "w") as f:
-        f.write('{"_id": "a", "dofW": 1, "depdelay": 40, "extra": true}\nnot json\n')
-    df = read_json(spark, scratch, FLIGHT_FEED_SCHEMA)
-    assert df.schema == FLIGHT_FEED_SCHEMA
-    rows = df.collect()
-    assert len(rows) == 2
-    assert rows[0]._id == "a" and rows[0].depdelay == 40.0 and rows[0].carrier is None
-    assert all(v is None for v in rows[1])

@@ -48,7 +48,7 @@ def test_feed_stream_restarts_and_rejects(spark):
 
 def test_replayed_batch_does_not_double(spark):
     table = define_table(spark, FLIGHT, f"test_stream.{workspace.unique_name('f')}", workspace.new_folder(spark, "f"))
-    writer = FeedBatchWriter(table, workspace.new_folder(spark, "staging"), workspace.new_folder(spark, "rejected"))
+    writer = FeedBatchWriter(table, workspace.new_folder(spark, "c"), workspace.new_folder(spark, "rejected"), stream="s")
     batch = spark.createDataFrame(
         [("a.json", feed_line(i, c)) for i, c in [(1, "DL"), (2, "DL"), (3, "UA"), (3, "UA")]],
         "file_name string, line string",
@@ -88,3 +88,30 @@ def test_feed_stream_can_store_statistics(spark):
     ).awaitTermination()
     stats = {r.p_carrier: r.num_rows for r in catalog.partition_statistics(spark, table.name, "p_carrier").collect()}
     assert stats == {"DL": 2, "UA": 1}
+
+
+def test_streams_into_one_table_keep_each_others_rows(spark):
+    table = define_table(spark, FLIGHT, f"test_stream.{workspace.unique_name('f')}", workspace.new_folder(spark, "f"))
+    rejected = workspace.new_folder(spark, "rejected")
+    for n in (1, 2):
+        source = workspace.new_folder(spark, "arrivals")
+        write_file(source, "flights20170101_00000.json", [feed_line(n, "DL"), feed_line(10 * n, "DL")])
+        write_file(source, "flights20170102_00000.json", ["{not json"])  # made up, deliberately broken
+        start_feed_stream(spark, source, table, workspace.new_folder(spark, "ckpt"), rejected).awaitTermination()
+    spark.catalog.refreshTable(table.name)
+    assert sorted(r.flight_id for r in spark.table(table.name).collect()) == ["f1", "f10", "f2", "f20"]
+    assert spark.read.parquet(rejected).count() == 2
+
+
+def test_decode_streams_into_one_folder_keep_each_others_rows(spark):
+    record = AvroRecord("r", (AvroField("name", "string"), AvroField("n", "long")))
+    out, quarantine = workspace.new_folder(spark, "out"), workspace.new_folder(spark, "q")
+    for n in (1, 2):
+        bus = workspace.new_folder(spark, "bus")
+        rows = [(n, "r", encode_record([f"n{n}", n], record)), (n + 10, "r", b"\x10")]  # the second is cut short
+        spark.createDataFrame(rows, "datum_id bigint, schema_name string, payload binary").write.parquet(f"{bus}/w")
+        checkpoint = workspace.new_folder(spark, "ckpt")
+        start_decode_stream(spark, f"{bus}/*", record, "r", out, quarantine, checkpoint).awaitTermination()
+    assert sorted(r.datum_id for r in read_decoded(spark, out, record).collect()) == [1, 2]
+    kept = {r.datum_id: (bytes(r.payload), r.problem) for r in spark.read.parquet(quarantine).collect()}
+    assert kept == {11: (b"\x10", "truncated"), 12: (b"\x10", "truncated")}

@@ -1,4 +1,4 @@
-"""Work folders and spreading small inputs."""
+"""Work folders."""
 
 from __future__ import annotations
 
@@ -11,13 +11,3 @@ def test_folders_live_under_the_checkpoint_root(spark):
     a, b = workspace.new_folder(spark, "x"), workspace.new_folder(spark, "x")
     assert a != b and a.startswith(root + "/x-") and b.startswith(root + "/x-")
     assert workspace.unique_name("t") != workspace.unique_name("t")
-
-
-def test_spread_leaves_wide_inputs_alone(spark, scratch):
-    parallelism = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=parallelism + 2)
-    assert workspace.spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = workspace.spread(narrow)
-    assert spread.rdd.getNumPartitions() == parallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
