@@ -5,7 +5,9 @@ of two random members is the direction, the median projection the border.  Every
 vector is then placed in one leaf of each tree.  A search walks all trees at once
 from one priority queue, nearest borders first, until its leaves hold the wanted
 share of all vectors.  Spark joins searches and vectors leaf by leaf, and the
-candidates are ranked by their exact cosine.
+candidates are ranked by their exact cosine.  The leaves reached first are ranked
+first; from the others only candidates at least as near as those already found
+are returned, since no other can be in the answer.
 
 Equal vectors are searched once, and of each set of equal vectors only as many
 as a result can hold are candidates; ties go to the smaller id, so none is lost.
@@ -105,7 +107,7 @@ def nearest_neighbours(
     k: int = 5,
     trees: int = 4,
     leaf_rows: int = 400,
-    visited_share: float = 0.25,
+    visited_share: float = 0.35,
     seed: int = 11,
 ) -> DataFrame:
     """One row (query_id, rank, id, score) for each of the ``k`` nearest found, the query itself excluded.
@@ -149,33 +151,44 @@ def nearest_neighbours(
                 for t, tree in enumerate(forest):
                     yield batch.assign(tree=t, leaf=tree.leaves(v))
 
-    def search(batches):
-        for batch in batches:
-            for key, v in zip(batch["search"], batch["v"]):
-                visits = leaves_to_visit(forest, v / np.linalg.norm(v), wanted)
-                yield pd.DataFrame(visits, columns=["tree", "leaf"]).assign(search=key, v=[v] * len(visits))
+    def visits(first: int, last: int, rows: DataFrame) -> DataFrame:
+        """The leaves from number ``first`` up to ``last`` in each search's order."""
+
+        def search(batches):
+            for batch in batches:
+                for key, v, bound in zip(batch["search"], batch["v"], batch["bound"]):
+                    reached = leaves_to_visit(forest, v / np.linalg.norm(v), last)[first:]
+                    if reached:
+                        found = pd.DataFrame(reached, columns=["tree", "leaf"])
+                        yield found.assign(search=key, v=[v] * len(found), bound=bound)
+
+        return rows.mapInPandas(search, "search bigint, v array<double>, bound double, tree int, leaf bigint")
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or held.empty:
             return pd.DataFrame({"search": [], "id": [], "score": []})
         best = exact_best(np.stack(asking["v"]), np.stack(held["v"]), held["id"].to_numpy(), k + 1)
-        return pd.DataFrame(
+        sizes = [len(ids) for ids, _ in best]
+        found = pd.DataFrame(
             {
-                "search": np.repeat(asking["search"].to_numpy(), [len(ids) for ids, _ in best]),
+                "search": np.repeat(asking["search"].to_numpy(), sizes),
                 "id": np.concatenate([ids for ids, _ in best]),
                 "score": np.concatenate([scores for _, scores in best]),
             }
         )
+        return found[found["score"] >= np.repeat(asking["bound"].to_numpy(), sizes)]
+
+    def ranked(visited: DataFrame) -> DataFrame:
+        pairs = visited.groupBy("tree", "leaf").cogroup(placed.groupBy("tree", "leaf"))
+        return pairs.applyInPandas(compare, "search bigint, id bigint, score double")
 
     placed = points.mapInPandas(place, "id bigint, v array<double>, tree int, leaf bigint")
-    visits = searches.mapInPandas(search, "search bigint, v array<double>, tree int, leaf bigint")
-    found = (
-        visits.groupBy("tree", "leaf")
-        .cogroup(placed.groupBy("tree", "leaf"))
-        .applyInPandas(compare, "search bigint, id bigint, score double")
-        .groupBy("search", "id")
-        .agg(F.max("score").alias("score"))
-    )
+    home = min(trees, wanted)
+    near = stored(ranked(visits(0, home, searches.withColumn("bound", F.lit(-2.0)))).distinct(), "near")
+    # The score of the last one that a result can hold, once there are as many.
+    bounds = near.groupBy("search").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    bounds = bounds.select("search", F.coalesce(F.get("scores", F.lit(k)), F.lit(-2.0)).alias("bound"))
+    found = near.union(ranked(visits(home, wanted, searches.join(bounds, "search", "left").fillna(-2.0, "bound")))).distinct()
     by_nearness = [F.desc("score"), F.asc("id")]
     nearest = F.row_number().over(Window.partitionBy("search").orderBy(*by_nearness))
     answers = found.withColumn("n", nearest).where(F.col("n") <= k + 1).drop("n")
