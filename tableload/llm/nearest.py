@@ -5,7 +5,8 @@ of two random members is the direction, the median projection the border.  Every
 vector is then placed in one leaf of each tree.  A search walks all trees at once
 from one priority queue, nearest borders first, until its leaves hold the wanted
 share of all vectors.  Spark joins searches and vectors leaf by leaf, and the
-candidates are ranked by their exact cosine.  The leaves reached first are ranked
+candidates are ranked by their exact cosine.  Both sides of a leaf are compared in
+parts of bounded size, however many vectors there are.  The leaves reached first are ranked
 first; from the others only candidates at least as near as those already found
 are returned, since no other can be in the answer.
 
@@ -14,7 +15,8 @@ as a result can hold are candidates; ties go to the smaller id, so none is lost.
 
 Defined results: vectors that are null, zero or of another length than most, or
 that hold null or non-finite components, take no part; rows without an id neither.
-Of rows with the same id any one answers.
+Repeated rows count once.  An id with several vectors can be found by each of
+them, and is searched for with the smallest.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from tableload.llm.tables import stored
 
 SAMPLE = 20_000
+PART_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -127,9 +130,10 @@ def nearest_neighbours(
     if usual is None:
         return vectors.sparkSession.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score double")
     alike = F.size("v") == usual["n"]
-    first_copies = F.row_number().over(Window.partitionBy("v").orderBy("id"))
-    points = stored(rows.where(alike).withColumn("copy", first_copies).where(F.col("copy") <= k + 1).drop("copy"), "points")
-    asked = usable(queries).where(alike)
+    copy = F.dense_rank().over(Window.partitionBy("v").orderBy("id"))
+    first_copies = rows.where(alike).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    points = stored(first_copies.distinct(), "points")
+    asked = usable(queries).where(alike).groupBy("id").agg(F.min("v").alias("v"))
     searches = stored(asked.groupBy("v").agg(F.min("id").alias("search")), "searches")
 
     total = points.count()
@@ -142,6 +146,8 @@ def nearest_neighbours(
     rng = np.random.default_rng(seed)
     forest = [grow_tree(sample, depth, rng) for _ in range(trees)]
     wanted = max(1, round(visited_share * trees * 2**depth))
+    held_parts = 1 + total // (PART_ROWS * 2**depth)
+    asking_parts = 1 + searches.count() * wanted // (PART_ROWS * trees * 2**depth)
 
     def place(batches):
         for batch in batches:
@@ -178,11 +184,19 @@ def nearest_neighbours(
         )
         return found[found["score"] >= np.repeat(asking["bound"].to_numpy(), sizes)]
 
+    def dealt(rows: DataFrame, key: str, part: str, parts: int, other: str, others: int) -> DataFrame:
+        """Deal rows into ``parts`` by their key, once for each part of the other side."""
+        own = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(part)
+        return rows.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
     def ranked(visited: DataFrame) -> DataFrame:
-        pairs = visited.groupBy("tree", "leaf").cogroup(placed.groupBy("tree", "leaf"))
+        asking = dealt(visited, "search", "asking", asking_parts, "held", held_parts)
+        square = ["tree", "leaf", "asking", "held"]
+        pairs = asking.groupBy(*square).cogroup(placed.groupBy(*square))
         return pairs.applyInPandas(compare, "search bigint, id bigint, score double")
 
     placed = points.mapInPandas(place, "id bigint, v array<double>, tree int, leaf bigint")
+    placed = dealt(placed, "id", "held", held_parts, "asking", asking_parts)
     home = min(trees, wanted)
     near = stored(ranked(visits(0, home, searches.withColumn("bound", F.lit(-2.0)))).distinct(), "near")
     # The score of the last one that a result can hold, once there are as many.

@@ -123,6 +123,22 @@ def test_nearest_neighbours_against_all_pairs(spark):
     assert [key for key, _ in answers[100]] == [50, 101, 102, 103, 104]
 
 
+def test_parts_of_leaves_lose_no_neighbour(spark, monkeypatch):
+    """With all leaves visited the answer is exact; repeated rows change nothing."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(400, 8))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:60] + [rows[50]] * 9, "vec_id bigint, embedding array<double>")
+    monkeypatch.setattr(nearest, "PART_ROWS", 40)
+    found = nearest.nearest_neighbours(table, table.where("vec_id % 10 = 0"), leaf_rows=100, visited_share=1.0)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -2)
+    expected = {(q, r + 1, int(k)) for q in range(0, 400, 10) for r, k in enumerate(np.argsort(-cosines[q])[:5])}
+    got = [(r.query_id, r.rank, r.vec_id) for r in found.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_nearest_neighbours_of_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (7, [1.0, 1.0]), (50, [2.0, 0.0])], "vec_id bigint, embedding array<float>")
     found = nearest.nearest_neighbours(table, table.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect()
