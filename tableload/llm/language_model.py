@@ -1,17 +1,21 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-The model has one restaurant per context, which is the last byte of the word
-before; it tells inflection and language.  All of them share a parent restaurant
-over single words, whose own base is open: a word never seen has the probability
-of the next customer starting a new word.  Chinese-restaurant seatings are drawn
-by Gibbs sweeps, and the predictive probabilities are averaged over the sweeps
-after the first ones.
+The model has a restaurant for each context, which is the word before.  Contexts
+whose words end alike share a parent restaurant; the ending tells inflection and
+language.  These parents share one over single words, whose own base is open: a
+word never seen has the probability of the next customer starting a new word.
+Chinese-restaurant seatings are drawn by Gibbs sweeps, and the predictive
+probabilities are averaged over the sweeps after the first ones.
+
+A context is named by 16 bits, of which five come from the word's last letter and
+the others from its hash.  Rare words may therefore share a restaurant, but the
+totals per context stay small enough for every task.
 
 The work is split two ways.  Documents are read in blocks, and each block sends
 its distinct (context, word) pairs to buckets chosen by the word's hash.  A bucket
 holds everything about its words, so it can seat their customers on its own; only
-totals per context, at most 256, are summed over all buckets between sweeps.  The
-buckets answer each block with the probabilities it asked for.
+totals per context are summed over all buckets between sweeps.  The buckets answer
+each block with the probabilities it asked for.
 
 Sweeps are drawn from seeds and are repeated from the totals of earlier ones, not
 stored.  In a sweep a pair's customers are seated anew, the first 64 one by one
@@ -23,9 +27,9 @@ Without training texts every score is 0.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -41,6 +45,8 @@ BLOCK_TOKENS = 4_000_000
 BUCKET_BYTES = 32 * 1024 * 1024
 END = b""
 SWEEPS, FIRST_SWEEPS = 4, 1
+CONTEXT_BITS, ENDING_BITS = 16, 5
+HASH_BITS = CONTEXT_BITS - ENDING_BITS
 
 _BLOCKS = (
     "block bigint, bucket int, id {id_type}, held_out boolean, tokens binary, words binary, contexts binary, counts binary"
@@ -70,12 +76,12 @@ class Block:
         lengths = np.array([len(tokens) for _, _, tokens in self.documents])
         tokens = np.concatenate([tokens for _, _, tokens in self.documents])
         trained = np.repeat([not held_out for _, held_out, _ in self.documents], lengths)
-        endings = np.array([word[-1] if word else 0 for word in self.index], np.int64)
         hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in self.index], np.uint64)
-        contexts = np.concatenate([[0], endings[tokens[:-1]]])
-        pairs, places = np.unique(tokens << 8 | contexts, return_inverse=True)
+        names = context_names(list(self.index), hashes)
+        before = np.concatenate([context_names([END], hashes[tokens[-1:]]), names[tokens[:-1]]])
+        pairs, places = np.unique(tokens << CONTEXT_BITS | before, return_inverse=True)
         counts = np.bincount(places[trained], minlength=len(pairs))
-        words, contexts = hashes[pairs >> 8], pairs & 255
+        words, contexts = hashes[pairs >> CONTEXT_BITS], pairs & ((1 << CONTEXT_BITS) - 1)
         bucket = (words >> np.uint64(32)).astype(np.int64) % buckets
         order = np.lexsort((contexts, words, bucket))
         rank = np.empty(len(order), np.int64)
@@ -86,7 +92,7 @@ class Block:
                 "block": block,
                 "bucket": k,
                 "words": packed(words[part], np.uint64),
-                "contexts": contexts[part].astype(np.uint8).tobytes(),
+                "contexts": contexts[part].astype(np.uint16).tobytes(),
                 "counts": counts[part].astype(np.uint32).tobytes(),
             }
             for k in range(buckets)
@@ -102,6 +108,12 @@ class Block:
         yield pd.DataFrame(documents, columns=columns)
 
 
+def context_names(words: list[bytes], hashes: np.ndarray) -> np.ndarray:
+    """The context that each word makes for the next one; its upper bits tell the last letter."""
+    endings = np.array([word[-1] if word else 0 for word in words], np.int64) & ((1 << ENDING_BITS) - 1)
+    return endings << HASH_BITS | (hashes & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
+
+
 def packed(ascending: np.ndarray, kind: type) -> bytes:
     """Ascending numbers as their differences, which compress well."""
     return np.diff(ascending.astype(kind), prepend=kind(0)).tobytes()
@@ -115,16 +127,16 @@ def merge_bucket(asks: pd.DataFrame) -> pd.DataFrame:
     """Sum the counts that all blocks hold for a bucket's pairs, and note which pairs each block asked for."""
     words = [unpacked(raw, np.uint64) for raw in asks["words"]]
     distinct, word = np.unique(np.concatenate(words), return_inverse=True)
-    contexts = np.frombuffer(b"".join(asks["contexts"]), np.uint8)
-    pairs, places = np.unique(word << 8 | contexts, return_inverse=True)
+    contexts = np.frombuffer(b"".join(asks["contexts"]), np.uint16)
+    pairs, places = np.unique(word << CONTEXT_BITS | contexts, return_inverse=True)
     counts = np.bincount(places, np.frombuffer(b"".join(asks["counts"]), np.uint32), len(pairs))
     ends = np.cumsum([len(w) for w in words])
     return pd.DataFrame(
         {
             "bucket": asks["bucket"].iloc[:1],
             "words": [distinct.tobytes()],
-            "pair_words": [(pairs >> 8).astype(np.uint32).tobytes()],
-            "pair_contexts": [(pairs & 255).astype(np.uint8).tobytes()],
+            "pair_words": [(pairs >> CONTEXT_BITS).astype(np.uint32).tobytes()],
+            "pair_contexts": [(pairs & ((1 << CONTEXT_BITS) - 1)).astype(np.uint16).tobytes()],
             "pair_counts": [counts.astype(np.int64).tobytes()],
             "blocks": [asks["block"].tolist()],
             "asked": [[packed(places[end - len(w) : end], np.uint32) for end, w in zip(ends, words)]],
@@ -132,85 +144,164 @@ def merge_bucket(asks: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Level:
+    """Totals over all buckets for the restaurants of one level, and the parameters that follow from them."""
+
+    customers: np.ndarray
+    tables: np.ndarray
+    discount: float
+    strength: float
+
+    @staticmethod
+    def fit(customers: np.ndarray, tables: np.ndarray, once: float, twice: float) -> Level:
+        """``once`` and ``twice`` count the pairs with one and with two customers."""
+        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+        c, t = customers[customers > 0], tables[customers > 0]
+
+        def seating_weight(strength: float) -> float:
+            """The part of the seating's log probability that depends on the strength."""
+            opened = log_gamma(strength / discount + t) - log_gamma(strength / discount + 1)
+            return float((opened - log_gamma(strength + c) + log_gamma(strength + 1)).sum())
+
+        return Level(customers, tables, discount, max((10 ** (k / 4) for k in range(-4, 25)), key=seating_weight))
+
+    def chance(self, customers, tables, context, parent, *, others=0.0):
+        """The predictive probability of words with so many customers and tables in their contexts.
+
+        ``others`` is added to the customers of the whole restaurant.
+        """
+        new = self.strength + self.discount * self.tables[context]
+        return (customers - self.discount * tables + new * parent) / (self.strength + self.customers[context] + others)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums over all buckets after a sweep."""
+
+    contexts: Level
+    endings: Level
+    words: float
+    word_customers: float
+    word_discount: float
+    word_strength: float = 1.0
+
+    @staticmethod
+    def of(sums: dict[str, np.ndarray]) -> Totals:
+        levels = [
+            Level.fit(sums[f"{name}_customers"], sums[f"{name}_tables"], *sums[f"{name}_rare"]) for name in ("contexts", "endings")
+        ]
+        once, twice = sums["words_rare"]
+        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+        return Totals(*levels, float(sums["words"][0]), float(levels[1].tables.sum()), discount)
+
+    def known_word(self, customers: np.ndarray, others: np.ndarray | float = 0.0) -> np.ndarray:
+        """The probability of words seen before, with so many customers over all endings."""
+        return (customers - self.word_discount) / (self.word_strength + self.word_customers + others)
+
+    def new_word(self) -> float:
+        return (self.word_strength + self.word_discount * self.words) / (self.word_strength + self.word_customers)
+
+
+def log_gamma(x: np.ndarray | float) -> np.ndarray:
+    """The logarithm of the gamma function for positive numbers, by Stirling's series at x + 8."""
+    y = x + 8.0
+    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - sum(np.log(x + k) for k in range(8))
+
+
+def seat(customers: np.ndarray, here: np.ndarray, level: Level, parent: Callable, rng: np.random.Generator) -> np.ndarray:
+    """The number of tables that each pair's customers take when seated anew.
+
+    ``here`` is the number of tables of all others in the pair's restaurant, and
+    ``parent(pairs, tables)`` the parent's probability once these pairs have so many.
+    """
+    tables = np.minimum(customers, 1).astype(float)
+    order = np.argsort(-customers, kind="stable")[: np.count_nonzero(customers > 1)]
+    falling = -customers[order]
+    taken, seated, active = np.ones(len(order)), 1, len(order)
+    while active := int(np.searchsorted(falling[:active], -seated)):
+        lot = max(1, seated // 32) if seated >= 64 else 1
+        pairs, t = order[:active], taken[:active]
+        new = (level.strength + level.discount * (here[pairs] + t)) * parent(pairs, t)
+        chance = new / (new + seated - level.discount * t)
+        t += rng.binomial(np.minimum(lot, -falling[:active] - seated).astype(np.int64), np.clip(chance, 0, 1))
+        seated += lot
+    tables[order] = taken
+    return tables
+
+
 class Restaurants:
-    """The seating of a bucket's words in all contexts."""
+    """The seating of a bucket's words in all contexts and, above them, all endings."""
 
     def __init__(self, row) -> None:
         self.bucket = int(row.bucket)
         self.word = np.frombuffer(row.pair_words, np.uint32).astype(np.int64)
-        self.context = np.frombuffer(row.pair_contexts, np.uint8).astype(np.int64)
+        self.context = np.frombuffer(row.pair_contexts, np.uint16).astype(np.int64)
         self.customers = np.frombuffer(row.pair_counts, np.int64)
         self.n_words = len(row.words) // 8
         self.tables = np.minimum(self.customers, 1).astype(float)
+        shared, self.parent = np.unique(self.word << ENDING_BITS | self.context >> HASH_BITS, return_inverse=True)
+        self.parent_word, self.ending = shared >> ENDING_BITS, shared & ((1 << ENDING_BITS) - 1)
+        self.parent_tables = np.minimum(self.parent_customers(), 1)
         self.sweep = 0
 
-    def word_tables(self) -> np.ndarray:
-        """The parent's customers: for each word its tables in all contexts."""
-        return np.bincount(self.word, self.tables, self.n_words)
+    def parent_customers(self) -> np.ndarray:
+        """For each word and ending, the word's tables in all contexts with that ending."""
+        return np.bincount(self.parent, self.tables, len(self.ending))
+
+    def word_customers(self) -> np.ndarray:
+        """For each word, its tables over all endings."""
+        return np.bincount(self.parent_word, self.parent_tables, self.n_words)
 
     def reseat(self, totals: Totals) -> None:
         """One sweep: seat the customers of each pair anew, given where all others sit."""
         self.sweep += 1
         rng = np.random.default_rng([self.bucket, self.sweep])
-        order = np.argsort(-self.customers, kind="stable")
-        order = order[: np.count_nonzero(self.customers > 1)]
-        customers, context, word = self.customers[order], self.context[order], self.word[order]
-        others_here = totals.tables[context] - self.tables[order]
-        others_word = self.word_tables()[word] - self.tables[order]
-        others_all = totals.tables.sum() - self.tables[order]
-        tables, seated, active = np.ones(len(order)), 1, len(order)
-        while True:
-            active = int(np.searchsorted(-customers[:active], -seated))
-            if not active:
-                break
-            lot = max(1, seated // 32) if seated >= 64 else 1
-            t = tables[:active]
-            parent = (others_word[:active] + t - totals.word_discount) / (
-                totals.word_strength + others_all[:active] + t
-            )
-            new = (totals.strength + totals.discount * (others_here[:active] + t)) * parent
-            chance = new / (new + seated - totals.discount * t)
-            t += rng.binomial(np.minimum(lot, customers[:active] - seated), np.clip(chance, 0, 1))
-            seated += lot
-        self.tables[order] = tables
+        word = totals.known_word(np.maximum(self.word_customers(), 1))[self.parent_word]
+        others = self.parent_customers()[self.parent] - self.tables
 
-    def probabilities(self, totals: Totals) -> np.ndarray:
-        """The predictive probability of each pair's word in its context."""
-        word = self.word_tables()
-        parent = np.where(word > 0, word - totals.word_discount, totals.word_strength + totals.word_discount * totals.words)
-        parent = parent / (totals.word_strength + totals.tables.sum())
-        new = totals.strength + totals.discount * totals.tables[self.context]
-        known = self.customers - totals.discount * self.tables
-        return (known + new * parent[self.word]) / (totals.strength + totals.customers[self.context])
+        def from_ending(pairs: np.ndarray, t: np.ndarray) -> np.ndarray:
+            above, customers = self.parent[pairs], others[pairs] + t
+            tables = np.minimum(self.parent_tables[above], customers)
+            return totals.endings.chance(customers, tables, self.ending[above], word[above], others=t - self.tables[pairs])
 
+        here = totals.contexts.tables[self.context] - self.tables
+        self.tables = seat(self.customers, here, totals.contexts, from_ending, rng)
 
-class Totals:
-    """Sums over all buckets after a sweep, and the discounts and strengths that follow from them."""
-
-    def __init__(self, sums: dict[tuple[str, int], float]) -> None:
-        def per_context(name: str) -> np.ndarray:
-            return np.array([sums.get((name, k), 0.0) for k in range(256)])
-
-        def discount(name: str) -> float:
-            once, twice = sums.get((f"{name}_once", 0), 0.0), sums.get((f"{name}_twice", 0), 0.0)
-            return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-
-        self.customers, self.tables = per_context("customers"), per_context("tables")
-        self.words = sums.get(("words", 0), 0.0)
-        self.discount, self.word_discount = discount("pairs"), discount("words")
-        self.word_strength = 1.0
-        self.strength = max(
-            (10 ** (k / 4) for k in range(-4, 25)),
-            key=lambda s: sum(map(self._seating_weight, self.customers, self.tables, [s] * 256)),
-        )
+        elsewhere = self.word_customers()[self.parent_word] - self.parent_tables
+        here = totals.endings.tables[self.ending] - self.parent_tables
+        before = self.parent_tables
+
+        def from_words(pairs: np.ndarray, t: np.ndarray) -> np.ndarray:
+            return totals.known_word(elsewhere[pairs] + t, t - before[pairs])
+
+        self.parent_tables = seat(self.parent_customers(), here, totals.endings, from_words, rng)
 
-    def _seating_weight(self, customers: float, tables: float, strength: float) -> float:
-        """The part of a restaurant's log probability that depends on the strength."""
-        if not customers:
-            return 0.0
-        d = self.discount
-        opened = (tables - 1) * math.log(d) + math.lgamma(strength / d + tables) - math.lgamma(strength / d + 1)
-        return opened - math.lgamma(strength + customers) + math.lgamma(strength + 1)
+    def probabilities(self, totals: Totals) -> np.ndarray:
+        """The predictive probability of each pair's word in its context."""
+        customers = self.word_customers()
+        word = np.where(customers > 0, totals.known_word(customers), totals.new_word())
+        ending = totals.endings.chance(self.parent_customers(), self.parent_tables, self.ending, word[self.parent_word])
+        return totals.contexts.chance(self.customers, self.tables, self.context, ending[self.parent])
+
+    def sums(self) -> dict[str, np.ndarray]:
+        """What this bucket adds to the totals."""
+
+        def rare(customers: np.ndarray) -> np.ndarray:
+            return np.array([np.count_nonzero(customers == 1), np.count_nonzero(customers == 2)], float)
+
+        above, words = self.parent_customers(), self.word_customers()
+        return {
+            "contexts_customers": np.bincount(self.context, self.customers, 1 << CONTEXT_BITS),
+            "contexts_tables": np.bincount(self.context, self.tables, 1 << CONTEXT_BITS),
+            "contexts_rare": rare(self.customers),
+            "endings_customers": np.bincount(self.ending, above, 1 << ENDING_BITS),
+            "endings_tables": np.bincount(self.ending, self.parent_tables, 1 << ENDING_BITS),
+            "endings_rare": rare(above),
+            "words_rare": rare(words),
+            "words": np.array([np.count_nonzero(words)], float),
+        }
 
 
 def _replay(row, history: list[Totals]) -> Iterator[Restaurants]:
@@ -223,25 +314,28 @@ def _replay(row, history: list[Totals]) -> Iterator[Restaurants]:
 
 
 def _sum_totals(buckets: DataFrame, history: list[Totals]) -> Totals:
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum the totals per partition, then over all; their size does not depend on the data."""
+
+    def partition_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[str, np.ndarray] = {}
         for batch in batches:
             for row in batch.itertuples():
                 *_, last = _replay(row, history)
-                word = last.word_tables()
-                single = {
-                    "words": np.count_nonzero(word),
-                    "words_once": np.count_nonzero(word == 1),
-                    "words_twice": np.count_nonzero(word == 2),
-                    "pairs_once": np.count_nonzero(last.customers == 1),
-                    "pairs_twice": np.count_nonzero(last.customers == 2),
-                }
-                yield pd.DataFrame({"name": list(single), "context": 0, "value": [float(v) for v in single.values()]})
-                for name in ("customers", "tables"):
-                    values = np.bincount(last.context, getattr(last, name), 256)
-                    yield pd.DataFrame({"name": name, "context": np.arange(256), "value": values})
-
-    rows = buckets.mapInPandas(sums, "name string, context int, value double").groupBy("name", "context")
-    return Totals({(r[0], r[1]): r[2] for r in rows.agg(F.sum("value")).collect()})
+                total = {name: values + total.get(name, 0.0) for name, values in last.sums().items()}
+        for name, values in total.items():
+            at = np.flatnonzero(values)
+            yield pd.DataFrame({"name": name, "place": at, "value": values[at]})
+
+    rows = buckets.mapInPandas(partition_sums, "name string, place int, value double")
+    found = rows.groupBy("name", "place").agg(F.sum("value").alias("value")).toPandas()
+    sums = {
+        "contexts_customers": np.zeros(1 << CONTEXT_BITS), "contexts_tables": np.zeros(1 << CONTEXT_BITS),
+        "endings_customers": np.zeros(1 << ENDING_BITS), "endings_tables": np.zeros(1 << ENDING_BITS),
+        "contexts_rare": np.zeros(2), "endings_rare": np.zeros(2), "words_rare": np.zeros(2), "words": np.zeros(1),
+    }
+    for name, values in found.groupby("name"):
+        sums[name][values["place"]] = values["value"]
+    return Totals.of(sums)
 
 
 def score_texts(
@@ -278,7 +372,7 @@ def score_texts(
     history = [_sum_totals(buckets, [])]
     for _ in range(SWEEPS):
         history.append(_sum_totals(buckets, history))
-    train_tokens, distinct = history[0].customers.sum(), history[0].words
+    train_tokens, distinct = history[0].contexts.customers.sum(), history[0].words
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -111,32 +111,40 @@ def test_model_without_training_texts(odd_documents):
 
 def test_model_probabilities_sum_to_one():
     """Over all known words and the event of a new one, in each context."""
-    words = np.arange(5, dtype=np.uint64)
-    pairs = [(w, c) for w in range(5) for c in range(2)]
-    counts = np.array([9, 0, 4, 1, 1, 30, 0, 2, 500, 1])
+    contexts = [0, 1, 5 << language_model.HASH_BITS]  # the first two have the same ending
+    counts = np.array([[9, 0, 3], [4, 1, 0], [1, 30, 1], [0, 2, 7], [500, 1, 64], [0, 0, 0]])
 
     class Row:
-        bucket, words, pair_words = 0, np.arange(6, dtype=np.uint64).tobytes(), None
-
-    w, c = (np.array(x) for x in zip(*pairs, (5, 0), (5, 1)))
-    row = Row()
-    row.pair_words, row.pair_contexts = w.astype(np.uint32).tobytes(), c.astype(np.uint8).tobytes()
-    row.pair_counts = np.append(counts, [0, 0]).astype(np.int64).tobytes()
-    seated = language_model.Restaurants(row)
-
-    def totals():
-        sums = {("words", 0): 5.0, ("pairs_once", 0): 3.0, ("pairs_twice", 0): 1.0}
-        for k in range(2):
-            sums[("customers", k)] = float(seated.customers[seated.context == k].sum())
-            sums[("tables", k)] = float(seated.tables[seated.context == k].sum())
-        return language_model.Totals(sums)
-
-    for _ in range(3):
-        seated.reseat(totals())
-        p = seated.probabilities(totals())
-        assert (seated.tables <= seated.customers).all() and (seated.tables[seated.customers > 0] >= 1).all()
-        assert np.allclose(np.bincount(seated.context, p), 1)
-    assert len(words) == 5
+        bucket, words = 0, np.arange(6, dtype=np.uint64).tobytes()
+        pair_words = np.repeat(np.arange(6), 3).astype(np.uint32).tobytes()
+        pair_contexts = np.tile(contexts, 6).astype(np.uint16).tobytes()
+        pair_counts = counts.ravel().astype(np.int64).tobytes()
+
+    seated = language_model.Restaurants(Row())
+    for _ in range(4):
+        for customers, tables in (
+            (seated.customers, seated.tables),
+            (seated.parent_customers(), seated.parent_tables),
+        ):
+            assert (tables <= customers).all() and (tables[customers > 0] >= 1).all()
+        totals = language_model.Totals.of(seated.sums())
+        p = seated.probabilities(totals)
+        assert (p > 0).all() and np.allclose(p.reshape(6, 3).sum(axis=0), 1)
+        seated.reseat(totals)
+
+
+def test_log_gamma():
+    for x in (1e-3, 0.5, 1.0, 7.25, 1e3, 1e12):
+        assert math.isclose(language_model.log_gamma(x), math.lgamma(x), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_context_tells_the_word_before(documents):
+    """The same words in an order that was learnt are likelier than in another one."""
+    rows = [(k, "red fox blue sky green tree " * 20) for k in range(1, 9)]
+    tests = [(10, "red fox blue sky green tree"), (20, "fox red sky blue tree green")]
+    docs = documents(rows + tests)
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 10 == 0).collect()}
+    assert scores[10] > scores[20] + 3
 
 
 @needs_tokenizer
