@@ -41,8 +41,8 @@ from pyspark.sql import functions as F
 
 from tableload.llm.tables import stored
 
-BLOCK_TOKENS = 4_000_000
-BUCKET_BYTES = 32 * 1024 * 1024
+BLOCK_TOKENS = 2_000_000
+BUCKET_BYTES = 8 * 1024 * 1024
 END = b""
 SWEEPS, FIRST_SWEEPS = 4, 1
 CONTEXT_BITS, ENDING_BITS = 16, 5
@@ -68,7 +68,7 @@ class Block:
     def add(self, key: object, held_out: bool, text: str) -> None:
         words = text.encode("utf-8", "replace").lower().split()
         words.append(END)
-        tokens = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        tokens = np.fromiter(map(self.index.__getitem__, words), np.int32, len(words))
         self.documents.append((key, held_out, tokens))
         self.size += len(tokens)
 
@@ -79,7 +79,7 @@ class Block:
         hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in self.index], np.uint64)
         names = context_names(list(self.index), hashes)
         before = np.concatenate([context_names([END], hashes[tokens[-1:]]), names[tokens[:-1]]])
-        pairs, places = np.unique(tokens << CONTEXT_BITS | before, return_inverse=True)
+        pairs, places = np.unique(tokens.astype(np.int64) << CONTEXT_BITS | before, return_inverse=True)
         counts = np.bincount(places[trained], minlength=len(pairs))
         words, contexts = hashes[pairs >> CONTEXT_BITS], pairs & ((1 << CONTEXT_BITS) - 1)
         bucket = (words >> np.uint64(32)).astype(np.int64) % buckets
