@@ -144,6 +144,11 @@ def merge_bucket(asks: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def discount_for(once: float, twice: float) -> float:
+    """The discount that fits so many pairs with one and with two customers."""
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
+
 @dataclass(frozen=True)
 class Level:
     """Totals over all buckets for the restaurants of one level, and the parameters that follow from them."""
@@ -155,8 +160,7 @@ class Level:
 
     @staticmethod
     def fit(customers: np.ndarray, tables: np.ndarray, once: float, twice: float) -> Level:
-        """``once`` and ``twice`` count the pairs with one and with two customers."""
-        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+        discount = discount_for(once, twice)
         c, t = customers[customers > 0], tables[customers > 0]
 
         def seating_weight(strength: float) -> float:
@@ -191,9 +195,9 @@ class Totals:
         levels = [
             Level.fit(sums[f"{name}_customers"], sums[f"{name}_tables"], *sums[f"{name}_rare"]) for name in ("contexts", "endings")
         ]
-        once, twice = sums["words_rare"]
-        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-        return Totals(*levels, float(sums["words"][0]), float(levels[1].tables.sum()), discount)
+        return Totals(
+            *levels, float(sums["words"][0]), float(levels[1].tables.sum()), discount_for(*sums["words_rare"])
+        )
 
     def known_word(self, customers: np.ndarray, others: np.ndarray | float = 0.0) -> np.ndarray:
         """The probability of words seen before, with so many customers over all endings."""
