@@ -13,7 +13,7 @@ from tableload import workspace
 from tableload.functions.records import SchemaMismatch, missing_field_counts, require_fields, to_stored, typed_bind
 from tableload.plans import catalog
 from tableload.plans.loads import define_table, load_feed_rows, load_rows
-from tableload.schemas import FLIGHT, FLIGHT_FEED_SCHEMA
+from tableload.schemas import FLIGHT, FLIGHT_FEED_SCHEMA, TIP
 from tableload.sources.parquet_tables import file_layout, read_partitioned, with_partition_column, write_partitioned
 
 # Made-up flight rows for this test; carriers include quotes, slashes, blanks and digit-only codes.
@@ -72,6 +72,18 @@ def test_failed_load_names_field_and_keeps_old_data(spark, table):
     assert not glob.glob(os.path.join(table.location, "p_carrier=ZZ", "*.parquet"))
 
 
+def test_tip_with_a_null_field_stores_nothing(spark):
+    location = workspace.new_folder(spark, "tip")
+    tips = define_table(spark, TIP, f"test_loads.{workspace.unique_name('tip')}", location)
+    rows = [("b1", "2017-01-02", 3, "good", "tip", "u1"), ("b2", "2017-01-03", None, "fine", "tip", "u2")]
+    df = spark.createDataFrame(rows, "business_id string, date string, likes bigint, text string, type string, user_id string")
+    with pytest.raises(Exception, match="likes"):
+        load_rows(spark, tips, df)
+    catalog.refresh(spark, tips.name)
+    assert spark.table(tips.name).count() == 0
+    assert not glob.glob(os.path.join(location, "*.parquet"))
+
+
 def test_empty_carrier_is_rejected(spark, table):
     rows = flight_rows(spark, ["DL", ""])
     with pytest.raises(Exception, match="carrier"):
