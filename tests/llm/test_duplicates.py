@@ -143,19 +143,65 @@ def test_line_windows_on_odd_rows(odd_documents):
     assert line_windows.remove_repeated_lines(odd_documents.limit(0)).count() == 0
 
 
-def test_chunks_resist_insertions(prose):
+def test_anchors_resist_insertions(prose):
     text = prose(4, 2000)
     raw, longer = text.encode(), ("ünd " + text[:3000] + "inserted" + text[3000:]).encode()
 
-    def chunks(data: bytes) -> list[bytes]:
-        ends = passages.chunk_ends(data)
-        parts = [data[a:b] for a, b in zip([0, *ends], ends)]
-        assert b"".join(parts) == data
-        assert all(part.decode() for part in parts)
-        return parts
+    def anchors(data: bytes) -> set[int]:
+        found = passages.Anchors.of(data, 128)
+        assert len(found.windows) == len(data) - 127 and found.starts[0] == 0
+        assert max(np.diff(found.starts)) <= 65
+        return set(found.digests.tolist())
 
-    assert len(set(chunks(raw)) - set(chunks(longer))) <= 4
-    assert passages.chunk_ends(b"") == []
+    assert len(anchors(raw) - anchors(longer)) <= 4
+    assert len(passages.Anchors.of(b"", 128).digests) == 0
+
+
+def reference_passages(rows: list[tuple[int, str]], size: int) -> set[tuple[int, int, int]]:
+    """Every run of bytes covered by windows that stand earlier, in whole characters."""
+    first, found = {}, set()
+    for key, text in rows:
+        raw = text.encode()
+        covered = [False] * len(raw)
+        for i in range(len(raw) - size + 1):
+            source, at = first.setdefault(raw[i : i + size], (key, i))
+            if source != key or i - at >= size:
+                covered[i : i + size] = [True] * size
+        edges = [i for i in range(len(raw) + 1) if (i > 0 and covered[i - 1]) != (i < len(raw) and covered[i])]
+        for a, b in zip(edges[::2], edges[1::2]):
+            while raw[a] & 0xC0 == 0x80:
+                a += 1
+            while b < len(raw) and raw[b] & 0xC0 == 0x80:
+                b -= 1
+            if b - a >= size:
+                found.add((key, a, b))
+    return found
+
+
+def test_repeated_passages_equal_brute_force(documents, prose, monkeypatch):
+    """Made-up texts with passages just over the least length, one repeated word, and near copies."""
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 30_000)
+    rng = random.Random(6)
+    texts = [prose(k, 60) for k in range(60)]
+    for k in range(100):
+        raw = prose(100 + k % 70, 60)
+        start, length = rng.randrange(20), rng.randint(120, 150)
+        texts.append(prose(300 + k, 10) + raw[start : start + length] + prose(500 + k, 10))
+    texts += ["junk " * 90, "x" + "junk " * 40, "a" * 300, "漢字かな交じり文" * 3 + prose(7, 60), "字" + prose(7, 60)]
+    for k in range(20):
+        words = prose(k % 3, 60).split(" ")
+        words[rng.randrange(len(words))] = "other"
+        texts.append(" ".join(words))
+    texts.append("".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(200)))
+    texts.append("é" + texts[-1][30:90] + "é")
+    rows = list(enumerate(texts))
+    found = passages.repeated_passages(documents(rows).coalesce(1)).collect()
+    expected = reference_passages(rows, 128)
+    assert len(expected) > 50
+    assert sorted((r.doc_id, r.start_byte, r.end_byte) for r in found) == sorted(expected)
+    for r in found:
+        assert texts[r.doc_id].encode()[r.start_byte : r.end_byte][:128] in texts[r.first_id].encode()
 
 
 def test_repeated_passages_are_found_once(documents, prose):
