@@ -3,7 +3,8 @@
 A notice and a stretch of text are aligned on the words that occur exactly once
 in both; the longest run of them in the same order anchors the alignment, and the
 gaps between anchors are aligned the same way.  The share of the notice's words
-that are aligned is its coverage.
+that are aligned is its coverage.  The words that tell licences apart, such as version
+numbers and "Lesser", must be the same in both, whatever the coverage.
 
 A stretch is only aligned when enough of its words belong to the notice at all,
 which no alignment can exceed, so nothing is missed by skipping the others.
@@ -26,6 +27,54 @@ from pyspark.sql import functions as F
 
 from tableload.llm.words import plain_words
 
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+_BSD_TWO = (
+    f"{_BSD_OPENING}: Redistributions of source code must retain the above copyright notice, this list of conditions "
+    "and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list "
+    "of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by"
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    """The usual notices of each GNU licence and version, for that version only and for later ones too."""
+    notices = []
+    for short, name, version in [
+        ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1"),
+        ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"),
+    ]:
+        spdx = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        terms = f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
+        by = "as published by the Free Software Foundation"
+        notices += [
+            (f"{spdx}-only", f"This work is licensed under the GNU {name} Public License, version {version}."),
+            (f"{spdx}-or-later", f"This work is licensed under the GNU {name} Public License, version {version} or later."),
+            (
+                f"{spdx}-or-later",
+                f"This work is licensed under the GNU {name} Public License, version {version} or (at your option) any later version.",
+            ),
+            (f"{spdx}-only", f"{terms} version {version} {by}"),
+            (f"{spdx}-only", f"{terms} {by}, version {version}"),
+            (f"{spdx}-only", f"{terms} {by}, version {version} of the License"),
+            (
+                f"{spdx}-or-later",
+                f"This program is free software: {terms} {by}, either version {version} of the License, "
+                "or (at your option) any later version.",
+            ),
+        ]
+    return notices
+
+
 #: Notices that licences ask for or that are commonly put into files, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -41,25 +90,21 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version.",
-    ),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
+    *_gnu_notices(),
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD_OPENING),
+    ("BSD-2-Clause", _BSD_TWO),
+    ("BSD-3-Clause", f"{_BSD_TWO} {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD_TWO} {_BSD_ADVERTISING} the organization. {_BSD_NAMES}"),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
 ]
 
+#: Words that tell licences with otherwise equal notices apart; numbers do too, in notices that have any.
+TELLING = frozenset(b"lesser library affero later only nc sa nd noncommercial sharealike noderivatives noderivs endorse advertising".split())
+
 _MATCHES = "array<struct<license:string,coverage:double,first_word:int,last_word:int,words:string>>"
 
 
@@ -106,6 +151,11 @@ def patience_alignment(text: list, notice: list) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
+def telling_words(words: list[bytes], *, numbers: bool) -> list[bytes]:
+    """The words that tell licences apart, in order."""
+    return [word for word in words if word in TELLING or (numbers and word.isdigit())]
+
+
 def notices_in(words: list[bytes], notices: list[tuple[str, list[bytes]]], min_coverage: float) -> list[dict]:
     """Every stretch of ``words`` that covers a notice."""
     known = {word for _, notice in notices for word in notice}
@@ -113,6 +163,8 @@ def notices_in(words: list[bytes], notices: list[tuple[str, list[bytes]]], min_c
     found = []
     for name, notice in notices:
         vocabulary = set(notice)
+        numbers = any(word.isdigit() for word in notice)
+        telling = telling_words(notice, numbers=numbers)
         need = math.ceil(min_coverage * len(notice))
         if sum(word in present for word in notice) < need:
             continue
@@ -132,6 +184,8 @@ def notices_in(words: list[bytes], notices: list[tuple[str, list[bytes]]], min_c
             again = patience_alignment(words[first : first + width], notice)
             first, aligned = (first, again) if len(again) >= len(aligned) else (start, aligned)
             low, high = first + aligned[0][0], first + aligned[-1][0]
+            if telling_words(words[low : high + 1], numbers=numbers) != telling:
+                continue
             found.append((len(aligned), name, len(aligned) / len(notice), low, high))
             after = high + 1
     kept: list[dict] = []

@@ -86,6 +86,49 @@ def test_license_notices(documents, odd_documents, prose):
     assert licenses.scan_licenses(odd_documents).count() == 0
 
 
+def licenses_of(text: str) -> list[str]:
+    known = [(name, plain_words(notice)) for name, notice in licenses.NOTICES]
+    return [match["license"] for match in licenses.notices_in(plain_words(text), known, 0.9)]
+
+
+def test_neighbouring_licenses_are_told_apart(prose):
+    header = (
+        "This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+        "License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+        "option) any later version."
+    )
+    for what, name, version, expected in [
+        ("program", "General", "2", "GPL-2.0-or-later"), ("program", "General", "3", "GPL-3.0-or-later"),
+        ("library", "Lesser General", "2.1", "LGPL-2.1-or-later"), ("program", "Lesser General", "3", "LGPL-3.0-or-later"),
+        ("program", "Affero General", "3", "AGPL-3.0-or-later"),
+    ]:
+        text = header.format(what=what, name=name, version=version)
+        assert licenses_of(f"{prose(1, 30)} {text} {prose(2, 30)}") == [expected]
+    short = "This work is licensed under the GNU General Public License, version"
+    assert [licenses_of(f"{short} {v}. {prose(3, 20)}") for v in ("2", "3", "3 or later", "7")] == [
+        ["GPL-2.0-only"], ["GPL-3.0-only"], ["GPL-3.0-or-later"], [],
+    ]
+
+
+def test_bsd_clauses_are_counted(prose):
+    opening = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:"
+    )
+    two = (
+        "\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+    )
+    third = (
+        "\n3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    assert licenses_of(opening + prose(1, 30)) == ["BSD-2-Clause OR BSD-3-Clause"]
+    assert licenses_of(opening + two + prose(1, 30)) == ["BSD-2-Clause"]
+    assert licenses_of(opening + two + third + prose(1, 30)) == ["BSD-3-Clause"]
+
+
 def test_patience_alignment_keeps_order():
     assert licenses.longest_increasing([3, 1, 4, 2, 5]) in ([0, 2, 4], [1, 2, 4], [1, 3, 4])
     rng = random.Random(1)
