@@ -75,7 +75,27 @@ def _gnu_notices() -> list[tuple[str, str]]:
     return notices
 
 
-#: Notices that licences ask for or that are commonly put into files, by SPDX identifier.
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    """The short and the long notice of each Creative Commons licence."""
+    notices = []
+    for short, name in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ]:
+        for version in ("3.0", "4.0"):
+            notices.append((f"CC-{short}-{version}", f"Licensed under CC {short} {version}."))
+            notices.append((f"CC-{short}-{version}", f"Creative Commons {name} {version}"))
+    return notices
+
+
+_TAGGED = (
+    "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 "
+    "EPL-1.0 EPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later "
+    "LGPL-3.0-only LGPL-3.0-or-later MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
+
+#: Notices that licences ask for or that are commonly put into files, and the headings of full texts, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -90,7 +110,49 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_creative_commons_notices(),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        'granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES',
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *(
+        (f"EPL-{version}", f"made available under the terms of the Eclipse Public License {v}{version}")
+        for version in ("1.0", "2.0")
+        for v in ("", "v")
+    ),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _TAGGED),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    *((f"EPL-{version}", f"Eclipse Public License - v {version}") for version in ("1.0", "2.0")),
     *_gnu_notices(),
     ("BSD-2-Clause OR BSD-3-Clause", _BSD_OPENING),
     ("BSD-2-Clause", _BSD_TWO),
@@ -153,7 +215,7 @@ def patience_alignment(text: list, notice: list) -> list[tuple[int, int]]:
 
 def telling_words(words: list[bytes], *, numbers: bool) -> list[bytes]:
     """The words that tell licences apart, in order."""
-    return [word for word in words if word in TELLING or (numbers and word.isdigit())]
+    return [word for word in words if word in TELLING or (numbers and word.removeprefix(b"v").isdigit())]
 
 
 def notices_in(words: list[bytes], notices: list[tuple[str, list[bytes]]], min_coverage: float) -> list[dict]:
@@ -163,7 +225,7 @@ def notices_in(words: list[bytes], notices: list[tuple[str, list[bytes]]], min_c
     found = []
     for name, notice in notices:
         vocabulary = set(notice)
-        numbers = any(word.isdigit() for word in notice)
+        numbers = any(word.removeprefix(b"v").isdigit() for word in notice)
         telling = telling_words(notice, numbers=numbers)
         need = math.ceil(min_coverage * len(notice))
         if sum(word in present for word in notice) < need:

@@ -129,6 +129,28 @@ def test_bsd_clauses_are_counted(prose):
     assert licenses_of(opening + two + third + prose(1, 30)) == ["BSD-3-Clause"]
 
 
+def test_common_licenses_are_known(prose):
+    for text, expected in [
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+         "provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("this is free and unencumbered software released into the public domain", "Unlicense"),
+        ("To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this "
+         "work", "CC0-1.0"),
+        ("The text is dedicated under CC0 1.0 Universal", "CC0-1.0"),
+        ("Text available under the Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+        ("under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "CC-BY-NC-SA-4.0"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+         "EPL-2.0"),
+        ("Eclipse Public License - v 1.0", "EPL-1.0"),
+        ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+         "alter it and redistribute it freely, subject to the following restrictions:", "Zlib"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", "LGPL-3.0"),
+    ]:
+        assert licenses_of(f"{prose(1, 30)}\n{text}\n{prose(2, 30)}") == [expected], text
+
+
 def test_patience_alignment_keeps_order():
     assert licenses.longest_increasing([3, 1, 4, 2, 5]) in ([0, 2, 4], [1, 2, 4], [1, 3, 4])
     rng = random.Random(1)
