@@ -8,7 +8,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tableload.llm import language_model, packing, sharding
@@ -111,24 +113,29 @@ def test_model_without_training_texts(odd_documents):
 
 def test_model_probabilities_sum_to_one():
     """Over all known words and the event of a new one, in each context."""
-    contexts = [0, 1, 5 << language_model.HASH_BITS]  # the first two have the same ending
+    names = np.array([32, 64, 101], np.uint64)  # the first two have the same ending
     counts = np.array([[9, 0, 3], [4, 1, 0], [1, 30, 1], [0, 2, 7], [500, 1, 64], [0, 0, 0]])
-
-    class Row:
-        bucket, words = 0, np.arange(6, dtype=np.uint64).tobytes()
-        pair_words = np.repeat(np.arange(6), 3).astype(np.uint32).tobytes()
-        pair_contexts = np.tile(contexts, 6).astype(np.uint16).tobytes()
-        pair_counts = counts.ravel().astype(np.int64).tobytes()
-
-    seated = language_model.Restaurants(Row())
+    asks = {
+        "block": 0, "bucket": 0, "words": language_model.packed(np.repeat(np.arange(6), 3), np.uint64),
+        "names": language_model.packed(names, np.uint64),
+        "contexts": language_model.dumped(np.tile(np.arange(3), 6).astype(np.uint32)),
+        "counts": language_model.dumped(counts.ravel().astype(np.uint32)),
+    }
+    (row,) = language_model.merge_bucket(pd.DataFrame([asks])).itertuples()
+    parent = language_model.loaded(row.pair_parents, np.uint32)
+    pairs = counts.ravel(), np.tile(np.arange(3), 6), parent
+
+    seated = language_model.Restaurants(row.bucket, row.n_words, row.seated)
     for _ in range(4):
         for customers, tables in (
             (seated.customers, seated.tables),
             (seated.parent_customers(), seated.parent_tables),
         ):
             assert (tables <= customers).all() and (tables[customers > 0] >= 1).all()
-        totals = language_model.Totals.of(seated.sums())
-        p = seated.probabilities(totals)
+        customers, tables = counts.sum(axis=0), (counts == 1).sum(axis=0) + seated.context_tables()
+        weights = language_model.seating_weights(customers, tables, 0.5)
+        totals = language_model.Totals.of(seated.sums(), weights).among(customers, tables)
+        p = seated.probabilities(totals, *pairs)
         assert (p > 0).all() and np.allclose(p.reshape(6, 3).sum(axis=0), 1)
         seated.reseat(totals)
 
@@ -147,6 +154,19 @@ def test_context_tells_the_word_before(documents):
     assert scores[10] > scores[20] + 3
 
 
+def test_every_word_is_a_context_of_its_own(documents, monkeypatch):
+    """Also two words whose last letters and last hash bits are the same."""
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 200)
+    alike = defaultdict(list)
+    for word in (f"w{k}a" for k in range(4000)):
+        alike[xxhash.xxh3_64_intdigest(word.encode()) & 0x7FF].append(word)
+    one, other = max(alike.values(), key=len)[:2]
+    rows = [(k, f"{one} fox {other} sky " * 20) for k in range(1, 9)]
+    docs = documents([*rows, (10, f"{one} fox " * 5), (20, f"{one} sky " * 5)])
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 10 == 0).collect()}
+    assert scores[10] > scores[20] + 3
+
+
 @needs_tokenizer
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
