@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm import (
+    best_fit,
     decontamination,
     language_model,
     licenses,
@@ -67,6 +68,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_sequences(read_table(spark, tables_dir, "documents"))
 
 
+def whole_text_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, cut only where they are longer; ids as checksums."""
+    packed = best_fit.pack_whole_texts(read_table(spark, tables_dir, "documents"))
+    return packed.select(
+        "doc_id",
+        "piece",
+        "start",
+        F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, with shards of at most 64 MB of text."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"))
