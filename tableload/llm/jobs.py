@@ -14,6 +14,7 @@ from tableload.llm import (
     nearest,
     packing,
     passages,
+    periodic_runs,
     quality,
     sharding,
     simhash,
@@ -82,6 +83,23 @@ def whole_text_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs' number, the longest one, and checksums of all runs and the collapsed text."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    longest = "array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))"
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return found.withColumn("longest", F.expr(longest)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length DIV -longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(listed), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, with shards of at most 64 MB of text."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"))
