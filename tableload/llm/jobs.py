@@ -18,7 +18,9 @@ from tableload.llm import (
     quality,
     sharding,
     simhash,
+    token_alignment,
 )
+from tableload.llm.tables import stored
 from tableload.sources.tables import read_table
 
 ACCEPTED = 0.7
@@ -100,6 +102,34 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how two tokenizers align on it, and how usual its links between their tokens are in the corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"))
+    notation = "array_join(transform(groups, g -> concat(array_join(g.a, ','), '|', array_join(g.b, ','))), ';')"
+    size = "CAST(aggregate(groups, 0, (n, g) -> n + size(g.{0})) AS BIGINT)"
+    documents = stored(
+        aligned.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            F.expr(size.format("a")).alias("n_a"),
+            F.expr(size.format("b")).alias("n_b"),
+            F.size("groups").cast("bigint").alias("n_groups"),
+            F.when(F.size("groups") == 0, "").otherwise(F.sha2(F.expr(notation), 256)).alias("groups_sha256"),
+            F.expr("transform(groups, g -> struct(element_at(g.a, -1) AS a, element_at(g.b, -1) AS b))").alias("links"),
+        ),
+        "alignments",
+    )
+    links = documents.select("row", F.inline("links"))
+    counts = F.broadcast(token_alignment.pair_counts(links))
+    usual = links.join(counts, ["a", "b"]).groupBy("row").agg(
+        F.count("*").alias("n_links"), F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum")
+    )
+    zero_or = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return documents.join(usual, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *zero_or, "groups_sha256"
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, with shards of at most 64 MB of text."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"))
