@@ -3,7 +3,7 @@
 Each text becomes its token ids followed by an end id.  Only a text longer than a
 sequence is cut: from its end, into pieces that fill a sequence, so that its first
 piece may be shorter.  The pieces are dealt into random groups of bounded size,
-and each group is packed as its pieces stream past.  A fixed number of sequences
+and each group is packed in one pass.  A fixed number of sequences
 is open.  A bitset tells which amounts of free space they have: a piece goes where
 it leaves the least, and when a new sequence is needed and none may be opened, the
 fullest one closes.  A short window of pieces is looked at together, so that the
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tableload.llm.packing import byte_pair_encoder
 from tableload.llm.tables import stored
 
-GROUP_PIECES = 100_000
+GROUP_PIECES = 20_000
 OPEN_SEQUENCES = 1024
 WINDOW = 1000
 END_ID = 2
@@ -120,19 +120,18 @@ def pack_whole_texts(
     pieces = stored(pieces.toDF("id", "piece", "start", "ids").withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES) or 1
 
-    def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [id_col, "piece", "start", "ids", "sequence_id", "offset"]
+
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.sort_by("row")  # a task that runs again sees the same order
         sequences = OpenSequences(length, open_sequences)
+        places = sequences.place_all(pc.binary_length(group["ids"]).to_numpy() // 4)
         first = key[0].as_py() << 32
-        for batch in batches:
-            places = sequences.place_all(pc.binary_length(batch["ids"]).to_numpy() // 4)
-            columns = [batch["id"], batch["piece"], batch["start"], batch["ids"], places[:, 0] + first, places[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+        placed = [pa.array(places[:, 0] + first), pa.array(places[:, 1])]
+        return pa.Table.from_arrays([*group.select(["id", "piece", "start", "ids"]).columns, *placed], names=names)
 
-    names = [id_col, "piece", "start", "ids", "sequence_id", "offset"]
     return (
         pieces.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
-        .repartition("group")
-        .sortWithinPartitions("group", "row")  # a task that runs again sees the same order
         .groupBy("group")
         .applyInArrow(
             pack,
