@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,22 +107,26 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def alignment_summary(groups: pa.ListArray) -> pa.StructArray:
+    """Per text: its tokens in both vocabularies, a checksum of its groups, and the pairs of ids that end together."""
+    a, b = groups.values.field("a"), groups.values.field("b")
+    stops = groups.offsets.to_numpy()
+    sizes = [pa.array(np.diff(tokens.offsets.to_numpy()[stops]), pa.int64()) for tokens in (a, b)]
+    last = [tokens.values.take(pc.subtract(tokens.offsets[1:], 1)) for tokens in (a, b)]
+    links = pa.ListArray.from_arrays(groups.offsets, pa.StructArray.from_arrays(last, names=["a", "b"]))
+    checksums = [hashlib.sha256(text).hexdigest() if text else "" for text in token_alignment.written(groups)]
+    return pa.StructArray.from_arrays([*sizes, pa.array(checksums, pa.string()), links], names=["n_a", "n_b", "sha256", "links"])
+
+
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how two tokenizers align on it, and how usual its links between their tokens are in the corpus."""
-    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"))
-    notation = "array_join(transform(groups, g -> concat(array_join(g.a, ','), '|', array_join(g.b, ','))), ';')"
-    size = "CAST(aggregate(groups, 0, (n, g) -> n + size(g.{0})) AS BIGINT)"
+    aligned = token_alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"),
+        summary=alignment_summary,
+        summary_type="struct<n_a:bigint,n_b:bigint,sha256:string,links:array<struct<a:int,b:int>>>",
+    )
     documents = stored(
-        aligned.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.expr(size.format("a")).alias("n_a"),
-            F.expr(size.format("b")).alias("n_b"),
-            F.size("groups").cast("bigint").alias("n_groups"),
-            F.when(F.size("groups") == 0, "").otherwise(F.sha2(F.expr(notation), 256)).alias("groups_sha256"),
-            F.expr("transform(groups, g -> struct(element_at(g.a, -1) AS a, element_at(g.b, -1) AS b))").alias("links"),
-        ),
-        "alignments",
+        aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "groups.*"), "alignments"
     )
     links = documents.select("row", F.inline("links"))
     counts = F.broadcast(token_alignment.pair_counts(links))
@@ -126,7 +135,7 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     zero_or = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
     return documents.join(usual, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", *zero_or, "groups_sha256"
+        "doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"), *zero_or, F.col("sha256").alias("groups_sha256")
     )
 
 

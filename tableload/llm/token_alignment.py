@@ -19,7 +19,7 @@ result per row.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +116,21 @@ class TokenizerPair:
         return lists(np.searchsorted(cuts, stops), groups)
 
 
+def written(groups: pa.ListArray) -> list[bytes]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of both vocabularies, group by group."""
+    a, b = groups.values.field("a"), groups.values.field("b")
+    a_ids, b_ids, a_stops, b_stops = (x.to_numpy() for x in (a.values, b.values, a.offsets[1:], b.offsets[1:]))
+    parts = np.empty(len(a_ids) + len(b_ids), object)
+    a_places = np.arange(len(a_ids)) + np.repeat(np.concatenate([[0], b_stops[:-1]]), a.value_lengths())
+    b_places = np.arange(len(b_ids)) + np.repeat(a_stops, b.value_lengths())
+    for ids, places, stops, last in ((a_ids, a_places, a_stops, b"|"), (b_ids, b_places, b_stops, b";")):
+        texts = np.array([b"%d" % i for i in range(ids.max(initial=0) + 1)], object)
+        parts[places] = (texts + b",")[ids]
+        parts[places[stops - 1]] = (texts + last)[ids[stops - 1]]
+    edges = np.concatenate([[0], a_stops + b_stops])[groups.offsets.to_numpy()]
+    return [b"".join(parts[start:stop].tolist())[:-1] for start, stop in zip(edges, edges[1:])]
+
+
 def lots(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about LOT_BYTES bytes each, or one longer text."""
     start = size = 0
@@ -136,9 +151,13 @@ def align_tokens(
     piece_model: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    summary: Callable[[pa.ListArray], pa.StructArray] | None = None,
+    summary_type: str = GROUPS,
 ) -> DataFrame:
     """Per text its id and its ``groups``: the token ids of both vocabularies between neighbouring shared cuts.
 
+    A ``summary`` is taken of the groups where they are made, and returned in their
+    place; for callers that do not need all ids, as these take more room than the text.
     ``byte_vocabulary`` is a file of byte-pair ranks and ``piece_model`` a file of
     sentence pieces; by default ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model``
     in the folder that TOKENIZER_DIR names.
@@ -153,10 +172,11 @@ def align_tokens(
         for batch in batches:
             for start, stop in lots(batch[1]):
                 groups = pair.align(batch[1][start:stop].to_pylist())
+                groups = summary(groups) if summary else groups
                 yield pa.RecordBatch.from_arrays([batch[0][start:stop], groups], names=[id_col, "groups"])
 
     texts = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text"))
-    return texts.mapInArrow(align, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, groups {GROUPS}")
+    return texts.mapInArrow(align, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, groups {summary_type}")
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
