@@ -114,7 +114,7 @@ def alignment_summary(groups: pa.ListArray) -> pa.StructArray:
     sizes = [pa.array(np.diff(tokens.offsets.to_numpy()[stops]), pa.int64()) for tokens in (a, b)]
     last = [tokens.values.take(pc.subtract(tokens.offsets[1:], 1)) for tokens in (a, b)]
     links = pa.ListArray.from_arrays(groups.offsets, pa.StructArray.from_arrays(last, names=["a", "b"]))
-    checksums = [hashlib.sha256(text).hexdigest() if text else "" for text in token_alignment.written(groups)]
+    checksums = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in token_alignment.written(groups).to_pylist()]
     return pa.StructArray.from_arrays([*sizes, pa.array(checksums, pa.string()), links], names=["n_a", "n_b", "sha256", "links"])
 
 

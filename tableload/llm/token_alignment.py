@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,19 +117,14 @@ class TokenizerPair:
         return lists(np.searchsorted(cuts, stops), groups)
 
 
-def written(groups: pa.ListArray) -> list[bytes]:
+def written(groups: pa.ListArray) -> pa.StringArray:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of both vocabularies, group by group."""
-    a, b = groups.values.field("a"), groups.values.field("b")
-    a_ids, b_ids, a_stops, b_stops = (x.to_numpy() for x in (a.values, b.values, a.offsets[1:], b.offsets[1:]))
-    parts = np.empty(len(a_ids) + len(b_ids), object)
-    a_places = np.arange(len(a_ids)) + np.repeat(np.concatenate([[0], b_stops[:-1]]), a.value_lengths())
-    b_places = np.arange(len(b_ids)) + np.repeat(a_stops, b.value_lengths())
-    for ids, places, stops, last in ((a_ids, a_places, a_stops, b"|"), (b_ids, b_places, b_stops, b";")):
-        texts = np.array([b"%d" % i for i in range(ids.max(initial=0) + 1)], object)
-        parts[places] = (texts + b",")[ids]
-        parts[places[stops - 1]] = (texts + last)[ids[stops - 1]]
-    edges = np.concatenate([[0], a_stops + b_stops])[groups.offsets.to_numpy()]
-    return [b"".join(parts[start:stop].tolist())[:-1] for start, stop in zip(edges, edges[1:])]
+
+    def joined(lists: pa.ListArray, values: pa.Array, separator: str) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, values), separator)
+
+    sides = [joined(side, side.values.cast(pa.string()), ",") for side in groups.values.flatten()]
+    return joined(groups, pc.binary_join_element_wise(*sides, "|"), ";")
 
 
 def lots(texts: pa.Array) -> Iterator[tuple[int, int]]:
