@@ -1,9 +1,10 @@
 """Changes to rows that a partitioned table already holds: corrections and compaction.
 
 Both replace whole partitions.  The new content is first written to a work
-folder and only then put into the table.  A run that was stopped in between is
-finished by the next one that is given the same work folder, so no row is lost
-or doubled.
+folder and only then put into the table.  What a stopped run left undone is
+repaired by the next one that is given the same work folder: no row is lost or
+doubled, nor one that was added in between.  Loads and rewrites of one table take
+turns; for writers that may clash see :mod:`tableload.plans.versions`.
 """
 
 from __future__ import annotations
@@ -24,38 +25,62 @@ from tableload.sources.storage import Folder
 FILE = "file_number"
 
 
-def _publish(spark: SparkSession, table: LoadTable, staged: str) -> None:
-    """Put a staged rewrite into the table: its partitions, then those it leaves empty."""
+def partition_files(spark: SparkSession, table: LoadTable) -> DataFrame:
+    """The data files that ``table`` holds now, with their partition value and row count."""
+    if not Folder(spark, table.location).exists():
+        return spark.createDataFrame([], "key string, path string, rows bigint")
+    stored = read_partitioned(spark, table.location, table.spec.table_schema)
+    return stored.groupBy(F.col(table.partition_column).alias("key"), F.col("_metadata.file_path").alias("path")).agg(
+        F.count("*").alias("rows")
+    )
+
+
+def _publish(spark: SparkSession, table: LoadTable, rows: DataFrame, emptied: list[str]) -> None:
+    """Put staged rows into the table: their partitions, then those that are left empty."""
     column = table.partition_column
-    rows = spark.read.parquet(f"{staged}/rows")
     files = rows.agg(F.max(FILE)).first()[0]
     if files is None:
         keys = write_partitioned(rows.drop(FILE), table.location, column)
     else:
         keys = write_partitioned(rows.repartitionById(files + 1, FILE).drop(FILE), table.location, column, layout="as_is")
-    emptied = [r[0] for r in spark.read.parquet(f"{staged}/emptied").collect()]
     if emptied:
         catalog.empty_partitions(spark, table.name, column, table.spec.stored_schema, emptied)
     publish_partitions(spark, table, [*keys, *emptied])
-    spark.range(1).write.mode("overwrite").parquet(f"{staged}/done")
+
+
+def _stage(table: LoadTable, rows: DataFrame, files: DataFrame, staged: str) -> None:
+    """Store the new rows of some partitions, then the names of the files that they replace, which completes them."""
+    rows.write.parquet(f"{staged}/rows")
+    files.join(rows.select(F.col(table.partition_column).alias("key")).distinct(), "key", "left_semi").write.parquet(
+        f"{staged}/replaced"
+    )
 
 
 def finish_stopped_rewrites(spark: SparkSession, table: LoadTable, work_dir: str) -> None:
-    """Publish every rewrite in ``work_dir`` that was staged completely but not marked as done."""
+    """Repair what rewrites in ``work_dir`` left behind that were stopped after they had been staged.
+
+    The table may have changed since, so staged rows only come back where a
+    partition has lost all its files, which a stop in the middle of its
+    replacement can cause.  Corrections are applied once more to the table as it
+    is now, which changes nothing where they are in place already.
+    """
     folder = Folder(spark, work_dir)
     if not folder.exists():
         return
-    complete = {name.split("/")[0] for name in folder.files() if name.endswith("/emptied/_SUCCESS")}
+    complete = {name.split("/")[0] for name in folder.files() if name.endswith("/replaced/_SUCCESS")}
     for name in sorted(complete):
-        if not folder.exists(f"{name}/done/_SUCCESS"):
-            _publish(spark, table, f"{folder.address}/{name}")
-
-
-def _replace(spark: SparkSession, table: LoadTable, rows: DataFrame, emptied: DataFrame, work_dir: str) -> None:
-    staged = f"{work_dir.rstrip('/')}/rewrite-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{staged}/rows")
-    emptied.write.parquet(f"{staged}/emptied")  # written last: it marks the rewrite as complete
-    _publish(spark, table, staged)
+        staged = f"{folder.address}/{name}"
+        if folder.exists(f"{name}/done/_SUCCESS"):
+            continue
+        present = partition_files(spark, table).select("key")
+        lost = spark.read.parquet(f"{staged}/replaced").join(present, "key", "left_anti").select("key").distinct()
+        rows = spark.read.parquet(f"{staged}/rows")
+        restored = rows.join(lost.withColumnRenamed("key", table.partition_column), table.partition_column, "left_semi")
+        if not restored.isEmpty():
+            _publish(spark, table, restored, [])
+        if folder.exists(f"{name}/corrections/_SUCCESS"):
+            _correct(spark, table, spark.read.parquet(f"{staged}/corrections"), work_dir)
+        spark.range(1).write.mode("overwrite").parquet(f"{staged}/done")
 
 
 def numbered_files(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -76,11 +101,45 @@ def numbered_files(rows: DataFrame, column: str, max_rows: int) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, table: LoadTable, work_dir: str, max_rows: int = 1_000_000) -> None:
-    """Rewrite every partition into as few, evenly filled files of at most ``max_rows`` rows as hold it."""
+    """Rewrite partitions into as few, evenly filled files of at most ``max_rows`` rows as hold them.
+
+    Partitions that are stored like that already stay as they are.
+    """
     finish_stopped_rewrites(spark, table, work_dir)
-    stored = read_partitioned(spark, table.location, table.spec.table_schema)
-    rows = numbered_files(stored, table.partition_column, max_rows)
-    _replace(spark, table, rows, spark.createDataFrame([], "value string"), work_dir)
+    column = table.partition_column
+    staged = Folder(spark, f"{work_dir.rstrip('/')}/rewrite-{uuid.uuid4().hex}")
+    files = partition_files(spark, table)
+    needed = F.ceil(F.sum("rows") / max_rows)
+    loose = files.groupBy("key").agg(((F.count("*") > needed) | (F.max("rows") > max_rows)).alias("loose"))
+    chosen = loose.where("loose").select(F.col("key").alias(column))
+    keys = [row[0] for row in chosen.collect()]  # partition values, as the catalog also lists them
+    if not keys:
+        return
+    stored = read_partitioned(spark, table.location, table.spec.table_schema).where(F.col(column).isin(keys))
+    _stage(table, numbered_files(stored, column, max_rows), files, staged.address)
+    _publish(spark, table, spark.read.parquet(f"{staged.address}/rows"), [])
+    staged.delete()
+
+
+def _correct(spark: SparkSession, table: LoadTable, corrections: DataFrame, work_dir: str) -> None:
+    """Put ``corrections`` into the table in place of the rows with the same first column, whichever partition has them."""
+    column, key = table.partition_column, corrections.columns[0]
+    staged = Folder(spark, f"{work_dir.rstrip('/')}/rewrite-{uuid.uuid4().hex}")
+    corrections.write.parquet(f"{staged.address}/corrections")
+    corrections = spark.read.parquet(f"{staged.address}/corrections")
+    emptied = []
+    merged = corrections
+    if Folder(spark, table.location).exists():
+        stored = read_partitioned(spark, table.location, table.spec.table_schema)
+        replaced = stored.join(corrections.select(key), key, "left_semi")
+        changed = replaced.select(column).union(corrections.select(column)).distinct()
+        kept = stored.join(changed, column, "left_semi").join(corrections.select(key), key, "left_anti")
+        merged = kept.select(corrections.columns).union(corrections)
+        emptied = [row[0] for row in changed.join(merged.select(column).distinct(), column, "left_anti").collect()]
+    files = partition_files(spark, table)
+    _stage(table, merged.select(*table.spec.stored_names, column, F.lit(None).cast("int").alias(FILE)), files, staged.address)
+    _publish(spark, table, spark.read.parquet(f"{staged.address}/rows"), emptied)
+    staged.delete()
 
 
 def merge_feed(
@@ -107,19 +166,7 @@ def merge_feed(
         .agg(F.max_by(record, F.struct("file_name", POSITION)).alias("_record"))
         .select("_record.*")
     )
-    path = f"{work_dir.rstrip('/')}/corrections-{uuid.uuid4().hex}"
-    with_partition_column(to_stored(latest, spec), column, spec.stored_name(spec.partition_source)).write.parquet(path)
-    corrections = spark.read.parquet(path)
+    stored = with_partition_column(to_stored(latest, spec), column, spec.stored_name(spec.partition_source))
     stored_key = spec.stored_name(key)
-
-    if not Folder(spark, table.location).exists():
-        merged, emptied = corrections, spark.createDataFrame([], "value string")
-    else:
-        stored = read_partitioned(spark, table.location, spec.table_schema)
-        replaced = stored.join(corrections.select(stored_key), stored_key, "left_semi")
-        changed = replaced.select(column).union(corrections.select(column)).distinct()
-        kept = stored.join(changed, column, "left_semi").join(corrections.select(stored_key), stored_key, "left_anti")
-        merged = kept.select(corrections.columns).union(corrections)
-        emptied = changed.join(merged.select(column).distinct(), column, "left_anti").select(F.col(column).alias("value"))
-    _replace(spark, table, merged.withColumn(FILE, F.lit(None).cast("int")), emptied, work_dir)
+    _correct(spark, table, stored.select(stored_key, *[c for c in stored.columns if c != stored_key]), work_dir)
     return ingest_report(counts, status, spec.partition_source)

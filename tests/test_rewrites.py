@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableload import workspace
-from tableload.plans import rewrites
+from tableload.plans import catalog, rewrites
 from tableload.plans.ingest import ingest_feed
 from tableload.plans.loads import define_table
 from tableload.schemas import FLIGHT
@@ -58,15 +58,70 @@ def test_later_records_replace_earlier_ones(spark, table, scratch):
         assert stored(spark, table) == expected
 
 
-def test_a_stopped_rewrite_is_finished_by_the_next(spark, table, scratch, monkeypatch):
+def stop(*_):
+    raise KeyboardInterrupt
+
+
+def test_a_stopped_merge_is_applied_by_the_next_and_keeps_later_rows(spark, table, scratch, monkeypatch):
     work = workspace.new_folder(spark, "work")
-    write_feed(scratch, "a.json", [("1", "DL", 1.0)])
-    with monkeypatch.context() as patch:
-        patch.setattr(rewrites, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
-        with pytest.raises(KeyboardInterrupt):
+    write_feed(scratch, "a.json", [("1", "DL", 1.0), ("2", "UA", 2.0)])
+    rewrites.merge_feed(spark, scratch, table, work)
+    write_feed(scratch, "b.json", [("2", "DL", 3.0)])
+    for step in ("_publish", "publish_partitions"):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(rewrites, step, stop)
             rewrites.merge_feed(spark, scratch, table, work)
+        later = workspace.new_folder(spark, "later")
+        write_feed(later, "c.json", [(f"added after {step}", "DL", 4.0)])
+        ingest_feed(spark, later, table, workspace.new_folder(spark, "w"), mode="append")
     rewrites.finish_stopped_rewrites(spark, table, work)
-    assert stored(spark, table) == {"1": ("DL", 1.0)}
+    added = {f"added after {step}": ("DL", 4.0) for step in ("_publish", "publish_partitions")}
+    assert stored(spark, table) == {"1": ("DL", 1.0), "2": ("DL", 3.0)} | added
+
+
+def test_a_stopped_compaction_keeps_later_rows(spark, table, scratch, monkeypatch):
+    work = workspace.new_folder(spark, "work")
+    for n in range(3):
+        write_feed(scratch, f"{n}.json", [(f"{n}-{i}", "DL", 1.0) for i in range(5)])
+        ingest_feed(spark, scratch, table, workspace.new_folder(spark, "w"), mode="append", glob=f"{n}.json")
+        if n == 1:
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(rewrites, "_publish", stop)
+                rewrites.compact_table(spark, table, work)
+    rewrites.compact_table(spark, table, work)
+    assert len(stored(spark, table)) == 15
+
+
+def test_a_partition_that_lost_its_files_comes_back(spark, table, scratch, monkeypatch):
+    work = workspace.new_folder(spark, "work")
+    for n in range(2):
+        write_feed(scratch, f"{n}.json", [(f"{n}-{i}", c, 1.0) for i in range(5) for c in ("DL", "UA")][n::2])
+        ingest_feed(spark, scratch, table, workspace.new_folder(spark, "w"), mode="append", glob=f"{n}.json")
+    before = stored(spark, table)
+
+    def lose_one_partition(*_):
+        catalog.empty_partitions(spark, table.name, "p_carrier", FLIGHT.stored_schema, ["DL"])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(rewrites, "_publish", lose_one_partition)
+        rewrites.merge_feed(spark, scratch, table, work)
+    assert len(stored(spark, table)) < len(before)
+    rewrites.finish_stopped_rewrites(spark, table, work)
+    assert stored(spark, table) == before
+
+
+def test_finished_rewrites_leave_no_copy_and_compact_partitions_alone(spark, table, scratch):
+    for n in range(2):
+        write_feed(scratch, f"{n}.json", [(f"{n}-{i}", "DL", 1.0) for i in range(5)] + [("only", "UA", 1.0)][n:])
+        ingest_feed(spark, scratch, table, workspace.new_folder(spark, "w"), mode="append", glob=f"{n}.json")
+    files = {r.key: r.path for r in rewrites.partition_files(spark, table).collect()}
+    work = workspace.new_folder(spark, "work")
+    for _ in range(2):
+        rewrites.compact_table(spark, table, work)
+        compact = {r.key: r.path for r in rewrites.partition_files(spark, table).collect()}
+        assert compact["UA"] == files["UA"] and compact["DL"] != files["DL"]
+        assert os.listdir(work) == []
 
 
 def test_compaction_keeps_all_rows_in_even_files(spark, table, scratch):
