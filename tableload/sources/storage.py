@@ -6,8 +6,10 @@ An address without a scheme means the session's default file system, as in
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,7 @@ class Folder:
     """A folder at ``address``."""
 
     def __init__(self, spark: SparkSession, address: str):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
@@ -39,6 +42,10 @@ class Folder:
         while found.hasNext():
             yield found.next().getPath().toString()[len(self.address) + 1 :]
 
+    def names(self) -> list[str]:
+        """Names of the files and folders directly inside; none if the folder does not exist."""
+        return [found.getPath().getName() for found in self._fs.listStatus(self._path)] if self.exists() else []
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._inside(name))
 
@@ -50,6 +57,20 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._conf)
         context.rename(self._inside(name), target._inside(new_name), options)
 
+    def rename(self, address: str) -> bool:
+        """Give this folder a new address, in one step, unless something is there already; False if so."""
+        target, owner = Folder(self._spark, address), f"_{uuid.uuid4().hex}"
+        self._fs.mkdirs(target._path.getParent())
+        self.create(owner)  # tells whose folder it is if two are renamed at once
+        options = self._gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
+        context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._conf)
+        try:
+            context.rename(self._path, target._path, options)
+        except Py4JJavaError:
+            if not target.exists():
+                raise
+        return target.exists(owner)
+
     def delete(self) -> None:
         """Remove the folder with all it holds; only for folders that the caller made."""
         self._fs.delete(self._path, True)
