@@ -212,6 +212,14 @@ usable AS (
 SELECT schema_name, CAST(position AS INTEGER) AS position, column_name, data_type, nullable
 FROM typed WHERE schema_name IN (SELECT schema_name FROM usable)"""
 
+DELAY_RANKING_SQL = """
+SELECT position, row_number() OVER (PARTITION BY carrier ORDER BY position) AS carrier_position,
+       _id, carrier, origin, dest, depdelay, crsdephour, dist, dofW
+FROM (SELECT *, row_number() OVER (
+          ORDER BY depdelay DESC, _id ASC NULLS LAST, carrier ASC NULLS LAST, origin ASC NULLS LAST, dest ASC NULLS LAST,
+                   crsdephour ASC NULLS LAST, dist ASC NULLS LAST, dofW ASC NULLS LAST) AS position
+      FROM flight_data WHERE depdelay IS NOT NULL)"""
+
 # ---------------------------------------------------------------- tips
 
 TIP_FIELD_NULL_COUNTS_SQL = """

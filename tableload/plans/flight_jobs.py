@@ -17,7 +17,7 @@ from tableload import workspace
 from tableload.functions.avsc import read_schema_text, spec_from_avsc
 from tableload.functions.records import missing_field_counts, require_fields, to_stored, typed_bind
 from tableload.operators.grouping import count_and_max, count_by, group_apply, record_chunks
-from tableload.operators.ordering import top_k, with_positions
+from tableload.operators.ordering import top_k, with_places, with_positions
 from tableload.operators.selection import filter_above, filter_equals, select_columns
 from tableload.plans import catalog
 from tableload.plans.loads import LoadTable, define_table, load_feed_rows, load_rows, split_complete
@@ -185,6 +185,14 @@ def top_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(df, [F.col("depdelay").desc(), F.col("_id").asc_nulls_last()], 5, TOP_DELAY_COLUMNS)
 
 
+def delay_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight's place by departure delay, the longest first, among all flights and within its carrier."""
+    ties = [F.col(c).asc_nulls_last() for c in ("_id", "carrier", "origin", "dest", "crsdephour", "dist", "dofW")]
+    columns = ["_id", "carrier", "origin", "dest", "depdelay", "crsdephour", "dist", "dofW"]
+    delayed = flights(spark, tables_dir).where(F.col("depdelay").isNotNull()).select(*columns)
+    return with_places(delayed, [F.col("depdelay").desc(), *ties], places_within={"carrier_position": "carrier"})
+
+
 def carrier_count_and_max_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A function run over each carrier's rows on the workers: row count and largest delay."""
     partial, partial_schema, merge, result_schema = count_and_max("depdelay")
