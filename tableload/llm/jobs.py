@@ -126,7 +126,8 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         summary_type="struct<n_a:bigint,n_b:bigint,sha256:string,links:array<struct<a:int,b:int>>>",
     )
     documents = stored(
-        aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "groups.*"), "alignments"
+        aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "groups.*", F.size("groups.links").cast("bigint").alias("n_groups")),
+        "alignments",
     )
     links = documents.select("row", F.inline("links"))
     counts = F.broadcast(token_alignment.pair_counts(links))
@@ -134,8 +135,8 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("n_links"), F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum")
     )
     zero_or = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
-    return documents.join(usual, "row", "left").select(
-        "doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"), *zero_or, F.col("sha256").alias("groups_sha256")
+    return documents.drop("links").join(usual, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *zero_or, F.col("sha256").alias("groups_sha256")
     )
 
 

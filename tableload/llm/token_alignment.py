@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableload.llm.packing import byte_pair_encoder
@@ -181,5 +181,5 @@ def pair_counts(links: DataFrame) -> DataFrame:
     Pairs are bounded by the vocabularies; see the module notes.
     """
     counts = links.groupBy("a", "b").agg(F.count("*").alias("count"))
-    most = counts.groupBy("b").agg(F.max("count").alias("most"))
-    return counts.join(most, "b").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
+    most = F.max("count").over(Window.partitionBy("b"))
+    return counts.withColumn("best", F.col("count") == most)
