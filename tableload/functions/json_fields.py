@@ -19,6 +19,9 @@ A value of the wrong type gives null for that field only.  A line that is not
 one JSON object (cut short, plain text, an array, a bare scalar, text after the
 closing brace) gives null in every field and is flagged.
 
+Spark's reader sets limits: an object with a key of over 50,000 characters, a number
+of over 1,000 digits or more than 1,000 nested levels counts as no JSON object.
+
 Everything here is a Column expression, so it stays inside Spark's generated
 code: no Python runs per line.
 """
@@ -86,40 +89,33 @@ def is_one_object(line: Column) -> Column:
     return F.coalesce(starts & alone & closed & proper, F.lit(False))
 
 
-def _parse_all_variant(line: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
-    parsed = F.from_json(line, _variant_schema(schema), {"mode": "PERMISSIVE"})
-    is_object = is_one_object(line)
-    values = [_strict_value(parsed.getField(f.name), f.dataType) for f in schema.fields]
-    return is_object, values
-
+def read_object(line: Column, schema: T.StructType, mixed: bool | None = None) -> Column:
+    """One JSON parse of the text: a struct of raw values, or null when the text is not one JSON object.
 
-def _parse_mixed(line: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
+    ``mixed`` chooses the read (see the module notes); by default it follows
+    the active session's partial-results setting.
+    """
+    mixed = _partial_results() if mixed is None else mixed
     read_schema = T.StructType(
-        [
-            T.StructField(f.name, f.dataType if isinstance(f.dataType, _NUMERIC) else T.VariantType(), True)
-            for f in schema.fields
-        ]
+        [T.StructField(f.name, f.dataType if mixed and isinstance(f.dataType, _NUMERIC) else T.VariantType()) for f in schema.fields]
     )
-    parsed = F.from_json(line, read_schema, {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
-    is_object = is_one_object(line)
+    options = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    return F.from_json(F.when(is_one_object(line), line), read_schema, options if mixed else {"mode": "PERMISSIVE"})
+
+
+def typed_object(raw: Column, schema: T.StructType, mixed: bool | None = None) -> Column:
+    """The strictly typed fields of a struct made by :func:`read_object`, and ``_line``: true when there is one."""
+    mixed = _partial_results() if mixed is None else mixed
     values = [
-        parsed.getField(f.name) if isinstance(f.dataType, _NUMERIC) else _strict_value(parsed.getField(f.name), f.dataType)
+        raw.getField(f.name) if mixed and isinstance(f.dataType, _NUMERIC) else _strict_value(raw.getField(f.name), f.dataType)
         for f in schema.fields
     ]
-    return is_object, values
+    return F.struct(*[v.alias(f.name) for f, v in zip(schema.fields, values)], raw.isNotNull().alias(LINE_FIELD))
 
 
 def parse_object(line: Column, schema: T.StructType, mixed: bool | None = None) -> Column:
-    """Parse JSON text into a struct with one strictly typed field per declared field.
-
-    The struct also carries ``_line``: true when the text is one JSON object.
-    ``mixed`` chooses the read (see the module notes); by default it follows
-    the active session's partial-results setting.
-    """
-    use_mixed = _partial_results() if mixed is None else mixed
-    is_object, values = (_parse_mixed if use_mixed else _parse_all_variant)(line, schema)
-    typed = [F.when(is_object, v).alias(f.name) for f, v in zip(schema.fields, values)]
-    return F.struct(*typed, is_object.alias(LINE_FIELD))
+    """Both steps at once.  Where several fields are used, keep the steps apart, or Spark may parse for each of them."""
+    return typed_object(read_object(line, schema, mixed), schema, mixed)
 
 
 def first_failing_field(parsed: Column, schema: T.StructType, non_empty: tuple[str, ...] = ()) -> Column:

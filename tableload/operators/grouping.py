@@ -32,8 +32,10 @@ def record_chunks(df: DataFrame, key: str, columns: list[str], max_rows: int = 1
     record = F.struct(*[F.col(f"`{c}`") for c in columns])
     rows = df.select(F.col(f"`{key}`"), record.alias("record"), F.spark_partition_id().alias(PIECE))
     place = F.row_number().over(Window.partitionBy(key, PIECE).orderBy("record")) - 1
-    chunk = F.col(PIECE).cast("bigint") * F.lit(1 << 32) + F.floor(place / F.lit(max_rows))
-    return rows.withColumn("chunk", chunk).groupBy(key, "chunk").agg(F.sort_array(F.collect_list("record")).alias("records"))
+    # Rows that are together by key and piece stay together with the number added: one shuffle serves both steps.
+    numbered = rows.withColumn("_number", F.floor(place / F.lit(max_rows))).groupBy(key, PIECE, "_number")
+    chunk = F.col(PIECE).cast("bigint") * F.lit(1 << 32) + F.col("_number")
+    return numbered.agg(F.sort_array(F.collect_list("record")).alias("records")).select(key, chunk.alias("chunk"), "records")
 
 
 PartialFn = Callable[[Iterator[pa.RecordBatch]], pa.RecordBatch]

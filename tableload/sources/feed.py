@@ -15,10 +15,10 @@ how many tasks share the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableload.functions.json_fields import LINE_FIELD, first_failing_field, parse_object
+from tableload.functions.json_fields import first_failing_field, is_one_object, read_object, typed_object
 from tableload.schemas import RecordSpec
 from tableload.sources.files import relative_file_path
 
@@ -55,30 +55,40 @@ def read_feed_lines(
     return lines.where(F.trim("line", F.lit(" \t")) != "") if skip_blank else lines
 
 
+def _parse(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> tuple[DataFrame, Column]:
+    """The other columns of ``lines`` with the parsed line in ``_parsed``, and that line's typed fields.
+
+    The parse passes through a generator of one row.  Spark moves no expression
+    across that, so filters and fields use its result and do not parse again.
+    """
+    keep = [F.col(f"`{c}`") for c in lines.columns if c != line_col]
+    raw = read_object(F.col(line_col), spec.feed_schema)
+    return lines.select(*keep, F.inline(F.array(F.struct(raw.alias(PARSED))))), typed_object(F.col(PARSED), spec.feed_schema)
+
+
 def parse_feed(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> DataFrame:
     """Add the typed feed fields and ``field``, the first failing field (null when valid).
 
     Other columns of ``lines`` are kept in front.  The raw line is dropped.
     """
-    parsed = lines.withColumn(PARSED, parse_object(F.col(line_col), spec.feed_schema))
-    keep = [F.col(f"`{c}`") for c in lines.columns if c != line_col]
+    parsed, fields = _parse(lines, spec, line_col)
     return parsed.select(
-        *keep,
-        *[F.col(f"{PARSED}.`{n}`").alias(n) for n in spec.feed_names],
-        first_failing_field(F.col(PARSED), spec.feed_schema, spec.non_empty).alias(FAILED_FIELD),
+        *[F.col(f"`{c}`") for c in parsed.columns if c != PARSED],
+        *[fields.getField(n).alias(n) for n in spec.feed_names],
+        first_failing_field(fields, spec.feed_schema, spec.non_empty).alias(FAILED_FIELD),
     )
 
 
 def scan_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """One typed row per line: the key columns of ``lines`` and the declared fields."""
-    parsed = lines.withColumn(PARSED, parse_object(F.col("line"), spec.feed_schema))
-    keep = [F.col(f"`{c}`") for c in lines.columns if c != "line"]
-    return parsed.select(*keep, *[F.col(f"{PARSED}.`{n}`").alias(n) for n in spec.feed_names])
+    parsed, fields = _parse(lines, spec)
+    keep = [F.col(f"`{c}`") for c in parsed.columns if c != PARSED]
+    return parsed.select(*keep, *[fields.getField(n).alias(n) for n in spec.feed_names])
 
 
 def corrupt_lines(lines: DataFrame, spec: RecordSpec) -> DataFrame:
     """Lines that are not one complete JSON object, with their text unchanged."""
-    return lines.where(~parse_object(F.col("line"), spec.feed_schema).getField(LINE_FIELD))
+    return lines.where(~is_one_object(F.col("line")))
 
 
 def validation_report(lines: DataFrame, spec: RecordSpec) -> DataFrame:
