@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tableload import workspace
 from tableload.functions.avsc import read_schema_text, spec_from_avsc
 from tableload.functions.records import missing_field_counts, require_fields, to_stored, typed_bind
+from tableload.operators.clustering import clustered, files_per_value
 from tableload.operators.grouping import count_and_max, count_by, group_apply, record_chunks
 from tableload.operators.ordering import top_k, with_places, with_positions
 from tableload.operators.selection import filter_above, filter_equals, select_columns
@@ -337,6 +338,16 @@ def compacted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_layout(stored, "p_carrier", small_rows=max_rows // 2)
 
 
+def clustered_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flight table clustered by origin, destination and hour; in how many files a value of each may lie."""
+    table = new_flight_table(spark, tables_dir)
+    columns = ["origin", "dest", "crsdephour"]
+    rows = with_partition_column(stored_complete(spark, tables_dir), "p_carrier", "carrier")
+    files = "CASE WHEN rows < 640 THEN greatest(1, rows DIV 100) ELSE 32 END"
+    load_rows(spark, table, clustered(rows, "p_carrier", columns, files), layout="as_is")
+    return files_per_value(read_partitioned(spark, table.location, table.spec.table_schema), "p_carrier", columns)
+
+
 def reopened_table_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delays per carrier and origin, read by a new session that knows only the loaded table's folder."""
     table = new_flight_table(spark, tables_dir)

@@ -18,6 +18,7 @@ from tableload.functions.records import to_stored
 from tableload.plans import catalog
 from tableload.plans.ingest import file_key_counts, file_status, ingest_report
 from tableload.plans.loads import LoadTable, publish_partitions
+from tableload.schemas import RecordSpec
 from tableload.sources.feed import POSITION, parse_feed, read_feed_lines
 from tableload.sources.parquet_tables import read_partitioned, with_partition_column, write_partitioned
 from tableload.sources.storage import Folder
@@ -142,6 +143,24 @@ def _correct(spark: SparkSession, table: LoadTable, corrections: DataFrame, work
     staged.delete()
 
 
+def latest_records(
+    spark: SparkSession, uri: str, spec: RecordSpec, work_dir: str, key: str = "_id", only: Column | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(the last record per ``key`` in the valid feed files, in the stored layout; counts per file and key; file status)."""
+    lines = read_feed_lines(spark, uri, skip_blank=True, positions=True)
+    parsed = parse_feed(lines if only is None else lines.where(only), spec)
+    counts = file_key_counts(spark, parsed, spec.partition_source, work_dir)
+    status = file_status(counts)
+    record = F.struct(*[F.col(f"`{n}`") for n in spec.feed_names])
+    latest = (
+        parsed.join(status.where(~F.col("valid")), "file_name", "left_anti")
+        .groupBy(F.col(f"`{key}`").alias("_key"))
+        .agg(F.max_by(record, F.struct("file_name", POSITION)).alias("_record"))
+        .select("_record.*")
+    )
+    return to_stored(latest, spec), counts, status
+
+
 def merge_feed(
     spark: SparkSession, uri: str, table: LoadTable, work_dir: str, key: str = "_id", only: Column | None = None
 ) -> DataFrame:
@@ -154,19 +173,8 @@ def merge_feed(
     restricts a run to some files by a condition on ``file_name``.
     """
     finish_stopped_rewrites(spark, table, work_dir)
-    spec, column = table.spec, table.partition_column
-    lines = read_feed_lines(spark, uri, skip_blank=True, positions=True)
-    parsed = parse_feed(lines if only is None else lines.where(only), spec)
-    counts = file_key_counts(spark, parsed, spec.partition_source, work_dir)
-    status = file_status(counts)
-    record = F.struct(*[F.col(f"`{n}`") for n in spec.feed_names])
-    latest = (
-        parsed.join(status.where(~F.col("valid")), "file_name", "left_anti")
-        .groupBy(F.col(f"`{key}`").alias("_key"))
-        .agg(F.max_by(record, F.struct("file_name", POSITION)).alias("_record"))
-        .select("_record.*")
-    )
-    stored = with_partition_column(to_stored(latest, spec), column, spec.stored_name(spec.partition_source))
-    stored_key = spec.stored_name(key)
-    _correct(spark, table, stored.select(stored_key, *[c for c in stored.columns if c != stored_key]), work_dir)
-    return ingest_report(counts, status, spec.partition_source)
+    latest, counts, status = latest_records(spark, uri, table.spec, work_dir, key, only)
+    stored_key = table.spec.stored_name(key)
+    corrections = with_partition_column(latest, table.partition_column, table.spec.stored_name(table.spec.partition_source))
+    _correct(spark, table, corrections.select(stored_key, *[c for c in corrections.columns if c != stored_key]), work_dir)
+    return ingest_report(counts, status, table.spec.partition_source)

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.sources.storage import Folder
+from tableload.workspace import new_folder
 
 
 def _path_part(uri: str) -> str:
@@ -107,25 +108,44 @@ def worker_address(spark: SparkSession, base: str) -> str:
     return address
 
 
-def read_all_files(spark: SparkSession, base: str, files_per_task: int = 500, max_bytes: int = 32 << 20) -> DataFrame:
-    """Every file under ``base``, hidden and empty ones included: relative ``path`` and ``content``.
+def list_tree(spark: SparkSession, base: str, folders_per_task: int = 200) -> DataFrame:
+    """``path`` and ``length`` of every file under ``base``, hidden and empty ones included.
 
-    A worker lists the names folder by folder; all of them read the bytes, in
-    batches that end once they hold ``max_bytes``.
+    The tree is listed level by level.  Each level's folders are spread over the
+    workers, which list each folder once, and what they find is stored.
     """
     from pyarrow import fs as pafs
 
     address = worker_address(spark, base)
 
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fsys, top = filesystem_for(address)
         for batch in batches:
-            folders = [top] * batch.num_rows
-            while folders:
-                infos = fsys.get_file_info(pafs.FileSelector(folders.pop(), allow_not_found=True))
-                folders.extend(i.path for i in infos if i.type == pafs.FileType.Directory)
-                found = [posixpath.relpath(i.path, top) for i in infos if i.type == pafs.FileType.File]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["path"])
+            for folder in batch.column(0).to_pylist():
+                infos = fsys.get_file_info(pafs.FileSelector(f"{top}/{folder}".rstrip("/"), allow_not_found=True))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([posixpath.relpath(i.path, top) for i in infos], pa.string()),
+                    pa.array([i.type == pafs.FileType.Directory for i in infos], pa.bool_()),
+                    pa.array([i.size or 0 for i in infos], pa.int64()),
+                ], names=["path", "is_folder", "length"])
+
+    schema = "path string, is_folder boolean, length bigint"
+    levels, folders, count = [], spark.createDataFrame([("",)], "path string"), 1
+    while count:
+        levels.append(new_folder(spark, "listing"))
+        spread = folders.repartition(-(-count // folders_per_task), "path")
+        spread.mapInArrow(listed, schema).write.parquet(levels[-1])
+        folders = spark.read.schema(schema).parquet(levels[-1]).where("is_folder").select("path")
+        count = folders.count()
+    return spark.read.schema(schema).parquet(*levels).where("NOT is_folder").select("path", "length")
+
+
+def read_all_files(spark: SparkSession, base: str, files_per_task: int = 500, max_bytes: int = 32 << 20) -> DataFrame:
+    """Every file under ``base``, hidden and empty ones included: relative ``path`` and ``content``.
+
+    The workers read the bytes in batches that end once they hold ``max_bytes``.
+    """
+    address = worker_address(spark, base)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fsys, top = filesystem_for(address)
@@ -141,9 +161,9 @@ def read_all_files(spark: SparkSession, base: str, files_per_task: int = 500, ma
                     paths, contents, size = [], [], 0
             yield _files_batch(paths, contents)
 
-    listing = spark.range(1).mapInArrow(names, "path string")
-    tasks = -(-listing.count() // files_per_task) or 1
-    return listing.repartition(tasks, "path").mapInArrow(read, "path string, content binary")
+    files = list_tree(spark, base).select("path")
+    tasks = -(-files.count() // files_per_task) or 1
+    return files.repartition(tasks, "path").mapInArrow(read, "path string, content binary")
 
 
 def _files_batch(paths: list[str], contents: list[bytes]) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tableload.sources.files import (
+    list_tree,
     BadExportPath,
     export_files,
     export_text_files,
@@ -96,3 +97,16 @@ def test_unsupported_addresses_fail_before_writing(spark):
     df = spark.createDataFrame([("a", b"x")], "path string, content binary")
     with pytest.raises(Exception, match="nosuchscheme"):
         export_files(df, "nosuchscheme://bucket/folder")
+
+
+def test_trees_are_listed_level_by_level(spark, scratch):
+    files = {f"{a}/{b}/f{n}": b"x" * n for a in ("p", "q r") for b in ("_h", ".i", "ü") for n in range(3)} | {"top": b""}
+    for path, content in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "wb") as f:
+            f.write(content)
+    os.makedirs(f"{scratch}/empty/folder")
+    listed = list_tree(spark, scratch, folders_per_task=2)
+    assert {r.path: r.length for r in listed.collect()} == {path: len(content) for path, content in files.items()}
+    assert {r.path: bytes(r.content) for r in read_all_files(spark, scratch).collect()} == files
+    assert list_tree(spark, f"{scratch}/missing").count() == 0
