@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableload.llm.tables import free_name, numbered, stored
+from tableload.sources.storage import Folder
+from tableload.workspace import new_folder
 
 #: A random 64-bit number for each byte value.
 BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
@@ -355,7 +357,8 @@ def repeated_passages(
         result = pd.DataFrame(found, columns=["id", "start_byte", "end_byte", "first_id"]).astype("Int64")
         return result.replace({"id": {NO_ID: pd.NA}, "first_id": {NO_ID: pd.NA}})
 
-    texts = stored(source.mapInPandas(read, _TEXTS), "texts")
+    used_up = new_folder(docs.sparkSession, "texts")
+    texts = stored(source.mapInPandas(read, _TEXTS), "texts", used_up)
     states = (
         texts.where("bucket IS NOT NULL")
         .select("block", "bucket", "digests", "contexts", "ids")
@@ -370,6 +373,7 @@ def repeated_passages(
         .applyInPandas(windows, _WINDOWS),
         "windows",
     )
+    Folder(docs.sparkSession, used_up).delete()  # everything after this reads the windows
     answers = (
         compared.where("bucket IS NOT NULL")
         .select("block", "bucket", "digests", "ids")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tableload.workspace import new_folder
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write ``df`` once under the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a re-run, and
-    values that depend on row order stay as they were written.
+    values that depend on row order stay as they were written.  Callers that
+    delete the rows once they are used up pass a new folder as ``path``.
     """
-    path = new_folder(df.sparkSession, label)
+    path = path or new_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
