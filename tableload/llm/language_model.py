@@ -32,6 +32,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -42,7 +43,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableload.llm.tables import stored
+from tableload.llm.tables import shuffles_freed, stored
+from tableload.sources.storage import Folder
+from tableload.workspace import new_folder
 
 BLOCK_TOKENS = 2_000_000
 BUCKET_BYTES = 8 * 1024 * 1024
@@ -51,6 +54,8 @@ SWEEPS, FIRST_SWEEPS = 4, 1
 ENDING_BITS = 5
 ENDINGS = (1 << ENDING_BITS) - 1
 BUCKETS_PER_SHARD = 8
+#: Buckets are merged in so many lots, so that only one lot at a time lies both in the blocks and in a shuffle.
+LOTS = 4
 STRENGTHS = [10 ** (k / 4) for k in range(-4, 25)]
 PLACE = (1 << 32) - 1
 
@@ -455,7 +460,9 @@ def _sweep(buckets: DataFrame, shards: DataFrame, n_shards: int, history: list[T
         return pd.DataFrame([*told, (last.bucket, None, None, None, last.sums())], columns=["bucket", "shard", "names", "tables", "sums"])
 
     seated = buckets.select("bucket", "n_words", "seated").groupBy("bucket")
-    told = stored(seated.cogroup(replies.where("bucket IS NOT NULL").groupBy("bucket")).applyInPandas(tell, _TOLD), "told")
+    used_up = new_folder(buckets.sparkSession, "told")
+    told = seated.cogroup(replies.where("bucket IS NOT NULL").groupBy("bucket")).applyInPandas(tell, _TOLD)
+    told = stored(told, "told", used_up)
     added = told.where("shard IS NULL").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
     sums = np.array([value for _, value in added] or np.zeros(2 * (ENDINGS + 1) + 8))
     discount = discount_for(*sums[2 * (ENDINGS + 1) :][:2])
@@ -473,6 +480,7 @@ def _sweep(buckets: DataFrame, shards: DataFrame, n_shards: int, history: list[T
 
     parts = told.where("shard IS NOT NULL").groupBy("shard").cogroup(shards.groupBy("shard"))
     found = stored(parts.applyInPandas(total, _REPLIES), "replies")
+    Folder(buckets.sparkSession, used_up).delete()  # the replies hold all that later sweeps need
     weighed = found.select(F.posexplode("weights")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
     return Totals.of(sums, np.array([value for _, value in weighed] or np.zeros(len(STRENGTHS)))), found
 
@@ -524,20 +532,28 @@ def score_texts(
         if block.size:
             yield from block.rows(number, n_buckets)
 
-    blocks = stored(source.mapInPandas(read, _BLOCKS.format(id_type=id_type)), "blocks")
-    asks = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words", "names", "contexts", "counts")
-    buckets = stored(asks.groupBy("bucket").applyInPandas(merge_bucket, _BUCKETS), "buckets")
-
+    spark = docs.sparkSession
     n_shards = n_buckets // BUCKETS_PER_SHARD + 1
-    counts = _context_counts(buckets, n_shards)
-    shards = stored(counts.groupBy("shard").applyInPandas(merge_shard, _SHARDS), "contexts")
-
     history: list[Totals] = []
-    replies = docs.sparkSession.createDataFrame([], _REPLIES)
-    for _ in range(SWEEPS + 1):
-        totals, found = _sweep(buckets, shards, n_shards, history, replies)
-        history.append(totals)
-        replies = replies.union(found)
+    replies = spark.createDataFrame([], _REPLIES)
+    with shuffles_freed(spark):
+        used_up = new_folder(spark, "blocks")
+        blocks = stored(source.mapInPandas(read, _BLOCKS.format(id_type=id_type)), "blocks", used_up)
+        documents = stored(blocks.where("bucket IS NULL").select("block", "id", "held_out", "tokens"), "documents")
+        asks = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words", "names", "contexts", "counts")
+        merged = (
+            stored(asks.where(F.pmod("bucket", F.lit(LOTS)) == lot).groupBy("bucket").applyInPandas(merge_bucket, _BUCKETS), "buckets")
+            for lot in range(LOTS)
+        )
+        buckets = reduce(DataFrame.union, merged)
+        Folder(spark, used_up).delete()  # everything after this reads the documents and the buckets
+
+        counts = _context_counts(buckets, n_shards)
+        shards = stored(counts.groupBy("shard").applyInPandas(merge_shard, _SHARDS), "contexts")
+        for _ in range(SWEEPS + 1):
+            totals, found = _sweep(buckets, shards, n_shards, history, replies)
+            history.append(totals)
+            replies = replies.union(found)
     train_tokens, distinct = history[0].train_tokens, history[0].words
 
     def answer(bucket: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
@@ -551,7 +567,7 @@ def score_texts(
                 total = total + restaurants.probabilities(among, customers, context, parent)
         logs = np.log10(total / (SWEEPS - FIRST_SWEEPS)).astype(np.float32)
         word = restaurants.parent_word[parent]
-        counts = np.bincount(word, customers, restaurants.n_words)[word].astype(np.uint32)
+        counts = np.bincount(word, customers, restaurants.n_words)[word].astype(np.int64)
         answers = []
         for block, asked in zip(row.blocks, row.asked):
             places = unpacked(asked, np.uint32)
@@ -561,7 +577,7 @@ def score_texts(
     def score(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("bucket")
         logs = joined(answers["logs"], np.float32)
-        counts = joined(answers["counts"], np.uint32)
+        counts = joined(answers["counts"], np.int64)
         base = np.log10((counts + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
         results = []
         for raw in documents["tokens"]:
@@ -573,7 +589,6 @@ def score_texts(
 
     sent = replies.where("bucket IS NOT NULL").union(_all_totals(counts, shards, replies)).groupBy("bucket")
     answers = buckets.drop("names").groupBy("bucket").cogroup(sent).applyInPandas(answer, "block bigint, bucket int, logs binary, counts binary")
-    documents = blocks.where("bucket IS NULL").select("block", "id", "held_out", "tokens")
     return (
         documents.groupBy("block")
         .cogroup(answers.groupBy("block"))
