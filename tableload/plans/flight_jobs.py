@@ -17,6 +17,7 @@ from tableload import workspace
 from tableload.functions.avsc import read_schema_text, spec_from_avsc
 from tableload.functions.records import missing_field_counts, require_fields, to_stored, typed_bind
 from tableload.operators.clustering import clustered, files_per_value
+from tableload.operators.connections import missed_connections
 from tableload.operators.grouping import count_and_max, count_by, group_apply, record_chunks
 from tableload.operators.ordering import top_k, with_places, with_positions
 from tableload.operators.selection import filter_above, filter_equals, select_columns
@@ -355,6 +356,11 @@ def reopened_table_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays_by_origin(read_partitioned(spark.newSession(), table.location, FLIGHT.table_schema))
 
 
+def connections_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections that the schedule offers per carrier and airport, and how many of them delays broke."""
+    return missed_connections(flights(spark, tables_dir))
+
+
 def delays_by_origin(stored: DataFrame) -> DataFrame:
     """Per carrier and origin: flights, those over 40 minutes late, mean and largest departure delay."""
     return stored.groupBy("p_carrier", "origin").agg(
