@@ -105,6 +105,8 @@ NOTICES = [
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

@@ -151,6 +151,15 @@ def test_common_licenses_are_known(prose):
         assert licenses_of(f"{prose(1, 30)}\n{text}\n{prose(2, 30)}") == [expected], text
 
 
+def test_usual_wordings_of_the_mit_notice(prose):
+    for text in (
+        "This project is licensed under the MIT license.", "Distributed under the terms of the MIT License",
+        "Made available under the MIT License", "Released under the MIT License",
+    ):
+        assert licenses_of(f"{prose(1, 30)}\n{text}\n{prose(2, 30)}") == ["MIT"], text
+    assert licenses_of("Studies under the MIT professor need no license.") == []
+
+
 def test_patience_alignment_keeps_order():
     assert licenses.longest_increasing([3, 1, 4, 2, 5]) in ([0, 2, 4], [1, 2, 4], [1, 3, 4])
     rng = random.Random(1)
